@@ -117,7 +117,7 @@ def record_from_json(value, prefix: str = "") -> list[Column]:
     return out
 
 
-def key_drift(text, value) -> list[Column]:
+def key_drift(text, value) -> dict[str, Column]:
     """``unknown_keys``, ``missing_keys`` and ``wrong_types`` of a JSON object
     against the record's 13 keys; all NULL unless the value is an object."""
     keys = F.map_keys(F.from_json(_c(text), T.MapType(T.StringType(), T.StringType())))
@@ -131,7 +131,7 @@ def key_drift(text, value) -> list[Column]:
         allowed = (kind == "STRING") if name in TEXT_FIELDS else kind.rlike(_NUMERIC_KINDS)
         wrong.append(F.when(kind.isNotNull() & (kind != "VOID") & ~allowed, F.lit(key)))
     wrong_types = F.filter(F.array(*wrong), lambda k: k.isNotNull())
-    return [unknown.alias("unknown_keys"), missing.alias("missing_keys"), wrong_types.alias("wrong_types")]
+    return {"unknown_keys": unknown, "missing_keys": missing, "wrong_types": wrong_types}
 
 
 def one_line(text) -> Column:
