@@ -45,6 +45,10 @@ class HadoopFS:
     def _fs(self, p: str):
         return self._path(p).getFileSystem(self._conf)
 
+    def qualify(self, p: str) -> str:
+        """The fully qualified form of a path, as listings return it."""
+        return str(self._fs(p).makeQualified(self._path(p)).toString())
+
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
