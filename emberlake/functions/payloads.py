@@ -162,14 +162,21 @@ def record_json(prefix: str = "") -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def decode_and_validate(df: DataFrame, data: str = "data", sentinel: str | None = None) -> DataFrame:
+def decode_and_validate(df: DataFrame, data: str = "data", sentinel: str | None = None,
+                        encoded: bool = True) -> DataFrame:
     """Add ``text``, ``json`` (VARIANT) and ``error_type`` for a payload column.
 
     ``error_type`` is ``'base64'``, ``'utf8'`` or ``'json'`` for an invalid
-    payload and NULL for a valid one.
+    payload and NULL for a valid one.  With ``encoded=False`` the payload is
+    JSON text already (as the CSV producer publishes it) and only the JSON
+    check applies.
     """
     sentinel = sentinel or new_sentinel()
-    decoded = df.withColumn("_dec", decode_payload(data))
+    if encoded:
+        dec = decode_payload(data)
+    else:
+        dec = F.struct(F.col(data).alias("text"), F.lit(None).cast("string").alias("error_type"))
+    decoded = df.withColumn("_dec", dec)
     parsed = decoded.withColumn("json", json_value(F.col("_dec.text"), sentinel))
     error = F.coalesce(
         F.col("_dec.error_type"), F.when(F.col("json").isNull(), F.lit("json"))

@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from emberlake.functions import payloads as P
 
 
-def deliver(messages: DataFrame, clock: Column | str = "arrival_ts", sentinel: str | None = None) -> DataFrame:
+def deliver(messages: DataFrame, clock: Column | str = "arrival_ts", sentinel: str | None = None,
+            encoded: bool = True) -> DataFrame:
     """Messages with ``text``, ``json``, ``error_type`` and ``processing_date``.
 
     ``clock`` is the processing time whose UTC date names the partition; by
-    default the time the stream accepted the message.
+    default the time the stream accepted the message.  ``encoded`` says the
+    payload is base64 of UTF-8 (as the stream delivers it) rather than text.
     """
     clock_col = F.col(clock) if isinstance(clock, str) else clock
-    checked = P.decode_and_validate(messages, "data", sentinel)
+    checked = P.decode_and_validate(messages, "data", sentinel, encoded)
     return checked.withColumn("processing_date", P.utc_date(clock_col))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberlake.operators import reports as R
-from emberlake.schema import LAKE_SCHEMA, RECORD_FIELDS
+from emberlake.schema import JSON_KEYS, RECORD_FIELDS
 from emberlake.sources.tables import lake_records
 
 
@@ -19,8 +19,16 @@ def conform_lake(df: DataFrame) -> DataFrame:
     """Conform a discovered lake table to the record schema.
 
     Integers become INT (NULL outside the INT range), text and floats are
-    kept, columns come in record order followed by ``processing_date``.
+    kept, columns come in record order followed by ``processing_date``.  A
+    zone discovered from stream messages names two columns by their message
+    keys (with ñ); those are mapped to the record names.
     """
+    for name, key in JSON_KEYS.items():
+        if name not in df.columns and key in df.columns:
+            df = df.withColumnRenamed(key, name)
+    for name, _ in RECORD_FIELDS:
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None))
     cols = []
     for name, typ in RECORD_FIELDS:
         c = F.col(name)

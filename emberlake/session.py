@@ -66,6 +66,27 @@ class HadoopFS:
             out.append(path.toString())
         return sorted(out)
 
+    def list_dirs(self, root: str) -> list[str]:
+        """Immediate child folders of ``root``."""
+        if not self.exists(root):
+            return []
+        return sorted(
+            str(st.getPath().toString()) for st in self._fs(root).listStatus(self._path(root)) if st.isDirectory()
+        )
+
+    def sizes(self, root: str) -> dict[str, int]:
+        """Byte size of every data file below ``root``."""
+        out = {}
+        if not self.exists(root):
+            return out
+        it = self._fs(root).listFiles(self._path(root), True)
+        while it.hasNext():
+            st = it.next()
+            name = st.getPath().getName()
+            if not name.startswith(("_", ".")):
+                out[str(st.getPath().toString())] = int(st.getLen())
+        return out
+
     def rename(self, src: str, dst: str) -> bool:
         fs = self._fs(dst)
         fs.mkdirs(self._path(dst).getParent())

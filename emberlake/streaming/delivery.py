@@ -59,13 +59,15 @@ class BatchPublisher:
     """Writes one micro-batch's outputs and publishes them exactly once."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, errors_dir: str, checkpoint: str,
-                 clock: Column | str = "arrival_ts", only_dates: tuple[str, str] | None = None):
+                 clock: Column | str = "arrival_ts", only_dates: tuple[str, str] | None = None,
+                 encoded: bool = True):
         self.spark = spark
         self.raw_dir = raw_dir
         self.errors_dir = errors_dir
         self.checkpoint = checkpoint
         self.clock = clock
         self.only_dates = only_dates
+        self.encoded = encoded
         self.run = uuid.uuid4().hex[:12]
         self.sentinel = new_sentinel()
         self.fs = HadoopFS(spark)
@@ -87,7 +89,7 @@ class BatchPublisher:
         marker = os.path.join(self.checkpoint, "published", str(batch_id))
         if self.fs.exists(marker):
             return
-        delivered = D.deliver(batch, clock=self.clock, sentinel=self.sentinel)
+        delivered = D.deliver(batch, clock=self.clock, sentinel=self.sentinel, encoded=self.encoded)
         if self.only_dates is not None:
             delivered = delivered.where(F.col("processing_date").between(*self.only_dates))
         delivered = delivered.persist()
@@ -115,6 +117,7 @@ def start_delivery(
     trigger: dict | None = None,
     only_dates: tuple[str, str] | None = None,
     query_name: str | None = None,
+    encoded: bool = True,
 ) -> StreamingQuery:
     """Start delivering a message stream into the raw zone and error table.
 
@@ -123,7 +126,7 @@ def start_delivery(
     60-second buffer.  ``clock`` is the processing time column whose UTC date
     names the partition.
     """
-    publisher = BatchPublisher(messages.sparkSession, raw_dir, errors_dir, checkpoint, clock, only_dates)
+    publisher = BatchPublisher(messages.sparkSession, raw_dir, errors_dir, checkpoint, clock, only_dates, encoded)
     writer = messages.writeStream.foreachBatch(publisher).option(
         "checkpointLocation", os.path.join(checkpoint, "offsets")
     )
