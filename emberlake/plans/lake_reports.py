@@ -301,3 +301,25 @@ SELECT marca, modelo, clase_vehiculo,
   CASE WHEN emisiones_co2 BETWEEN -2147483648 AND 2147483647 THEN emisiones_co2::INTEGER END AS emisiones_co2,
   processing_date
 FROM vehicle_fuel_data"""
+
+
+def co2_regression(spark: SparkSession, root: str, train_until: str = "2026-12-15") -> DataFrame:
+    """Fit CO2 on the partitions up to ``train_until``, save the model for
+    scoring new records, and report its accuracy on the later partitions."""
+    import os
+
+    from emberlake.operators.models import fit_co2_model, regression_accuracy
+    from emberlake.session import work_dir
+
+    model, scored = fit_co2_model(_lake(spark, root), train_until)
+    model.write().save(os.path.join(work_dir(spark, "models"), "co2_regression"))
+    return regression_accuracy(scored)
+
+
+def vehicle_segments_kmeans(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """Every record with all segment features present, labelled with its
+    k-means segment of engine size, cylinders and consumption."""
+    from emberlake.operators.models import segment_vehicles
+
+    _, labelled = segment_vehicles(_lake(spark, root), k)
+    return labelled

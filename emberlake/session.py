@@ -49,6 +49,9 @@ class HadoopFS:
         """The fully qualified form of a path, as listings return it."""
         return str(self._fs(p).makeQualified(self._path(p)).toString())
 
+    def mkdirs(self, p: str) -> None:
+        self._fs(p).mkdirs(self._path(p))
+
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
