@@ -12,12 +12,15 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from emberlake.functions.frames import evaluate_once
 from emberlake.schema import (
     FLOAT_FIELDS, INT_FIELDS, JSON_KEYS, JSON_KEY_ORDER, RECORD_COLUMNS, TEXT_FIELDS,
 )
 
-# Standard alphabet, '=' padding, whole 4-character groups and nothing else.
-STRICT_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# Standard alphabet with at most two '=' at the end.  Together with a length
+# that is a multiple of 4 this is exactly strict padded base64: the last
+# 4-character group then holds 4, 3 or 2 data characters.
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -28,7 +31,8 @@ def _c(col) -> Column:
 
 def is_strict_base64(data) -> Column:
     """True when the text is strict padded base64 (the empty text included)."""
-    return _c(data).rlike(STRICT_BASE64)
+    data = _c(data)
+    return (F.length(data) % 4 == 0) & data.rlike(BASE64_CHARS)
 
 
 def decode_payload(data) -> Column:
@@ -84,32 +88,71 @@ def _key_path(key: str) -> str:
     return f"$['{key}']"
 
 
-_NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_NUMERIC_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
-def _field_type(value: Column, key: str) -> Column:
-    return F.schema_of_variant(F.variant_get(value, _key_path(key), "variant"))
+def variant_kind(sub: Column) -> Column:
+    """JSON kind of a VARIANT value: 'string', 'number', 'boolean', 'null',
+    'object' or 'array'; NULL when the value is absent.  NaN and Infinity,
+    which Spark keeps as doubles, are numbers."""
+    schema = F.schema_of_variant(sub)
+    return (
+        F.when(sub.isNull(), F.lit(None).cast("string"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema.isin(*_NUMERIC_KINDS) | schema.startswith("DECIMAL"), F.lit("number"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("other"))
+    )
 
 
-def record_from_json(value, prefix: str = "") -> list[Column]:
-    """The 13 typed record fields read by key from a JSON object VARIANT.
+def with_record_fields(df: DataFrame, value: str = "json", prefix: str = "") -> DataFrame:
+    """Add the 13 typed record fields read by key from a JSON object VARIANT.
 
     A text field takes a JSON string, a numeric field a JSON number (integers
     truncated toward zero and NULL outside the INT range).  NaN, another type,
-    an absent key or a non-object value give NULL.
+    an absent key or a non-object value give NULL.  Each key is looked up
+    once and classified once, in staged projections.
     """
+    keys = {name: JSON_KEYS[name] for name in RECORD_COLUMNS}
+    subs = evaluate_once(df.select(
+        "*", *[F.variant_get(F.col(value), _key_path(k), "variant").alias(f"_v_{n}") for n, k in keys.items()]
+    ))
+    kinds = evaluate_once(subs.select("*", *[variant_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in keys]))
+    cols = []
+    for name in RECORD_COLUMNS:
+        sub, kind = F.col(f"_v_{name}"), F.col(f"_k_{name}")
+        if name in TEXT_FIELDS:
+            col = F.when(kind == "string", F.variant_get(sub, "$", "string"))
+        else:
+            num = F.when(kind == "number", F.try_variant_get(sub, "$", "double"))
+            num = F.when(~F.isnan(num), num)
+            if name in INT_FIELDS:
+                # Casting a double to INT truncates toward zero.
+                col = F.when((num > INT_MIN - 1.0) & (num < INT_MAX + 1.0), num.cast("int"))
+            else:
+                col = num
+        cols.append(col.alias(prefix + name))
+    drop = [f"_v_{n}" for n in keys] + [f"_k_{n}" for n in keys]
+    return kinds.select(*[c for c in kinds.columns if c not in drop], *cols)
+
+
+def record_from_json(value, prefix: str = "") -> list[Column]:
+    """The 13 typed record fields of a JSON object VARIANT as expressions
+    (for use inside a single projection; see :func:`with_record_fields`)."""
     value = _c(value)
     out = []
     for name in RECORD_COLUMNS:
-        key = JSON_KEYS[name]
-        kind = _field_type(value, key)
+        sub = F.variant_get(value, _key_path(JSON_KEYS[name]), "variant")
+        kind = variant_kind(sub)
         if name in TEXT_FIELDS:
-            col = F.when(kind == "STRING", F.variant_get(value, _key_path(key), "string"))
+            col = F.when(kind == "string", F.variant_get(sub, "$", "string"))
         else:
-            num = F.when(kind.rlike(_NUMERIC_KINDS), F.try_variant_get(value, _key_path(key), "double"))
+            num = F.when(kind == "number", F.try_variant_get(sub, "$", "double"))
             num = F.when(~F.isnan(num), num)
             if name in INT_FIELDS:
-                # Casting a double to INT truncates toward zero.
                 col = F.when((num > INT_MIN - 1.0) & (num < INT_MAX + 1.0), num.cast("int"))
             else:
                 col = num
@@ -117,21 +160,29 @@ def record_from_json(value, prefix: str = "") -> list[Column]:
     return out
 
 
-def key_drift(text, value) -> dict[str, Column]:
-    """``unknown_keys``, ``missing_keys`` and ``wrong_types`` of a JSON object
-    against the record's 13 keys; all NULL unless the value is an object."""
-    keys = F.map_keys(F.from_json(_c(text), T.MapType(T.StringType(), T.StringType())))
+def key_drift(df: DataFrame, text: str = "text", value: str = "json") -> DataFrame:
+    """Add ``unknown_keys``, ``missing_keys`` and ``wrong_types`` of a JSON
+    object against the record's 13 keys (in text order, respectively record
+    order); NULL handling of non-objects is left to the caller."""
+    keys = F.map_keys(F.from_json(F.col(text), T.MapType(T.StringType(), T.StringType())))
     known = F.array(*[F.lit(k) for k in JSON_KEY_ORDER])
-    unknown = F.filter(keys, lambda k: ~F.array_contains(known, k))
-    missing = F.filter(known, lambda k: ~F.array_contains(keys, k))
+    staged = evaluate_once(df.select(
+        "*", keys.alias("_keys"),
+        *[F.variant_get(F.col(value), _key_path(JSON_KEYS[n]), "variant").alias(f"_v_{n}") for n in RECORD_COLUMNS],
+    ))
+    kinds = evaluate_once(staged.select("*", *[variant_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in RECORD_COLUMNS]))
     wrong = []
     for name in RECORD_COLUMNS:
-        key = JSON_KEYS[name]
-        kind = _field_type(_c(value), key)
-        allowed = (kind == "STRING") if name in TEXT_FIELDS else kind.rlike(_NUMERIC_KINDS)
-        wrong.append(F.when(kind.isNotNull() & (kind != "VOID") & ~allowed, F.lit(key)))
-    wrong_types = F.filter(F.array(*wrong), lambda k: k.isNotNull())
-    return {"unknown_keys": unknown, "missing_keys": missing, "wrong_types": wrong_types}
+        kind = F.col(f"_k_{name}")
+        allowed = (kind == "string") if name in TEXT_FIELDS else (kind == "number")
+        wrong.append(F.when(kind.isNotNull() & (kind != "null") & ~allowed, F.lit(JSON_KEYS[name])))
+    drop = {"_keys"} | {f"_v_{n}" for n in RECORD_COLUMNS} | {f"_k_{n}" for n in RECORD_COLUMNS}
+    return kinds.select(
+        *[c for c in kinds.columns if c not in drop],
+        F.filter("_keys", lambda k: ~F.array_contains(known, k)).alias("unknown_keys"),
+        F.filter(known, lambda k: ~F.array_contains(F.col("_keys"), k)).alias("missing_keys"),
+        F.filter(F.array(*wrong), lambda k: k.isNotNull()).alias("wrong_types"),
+    )
 
 
 def one_line(text) -> Column:
@@ -176,17 +227,11 @@ def decode_and_validate(df: DataFrame, data: str = "data", sentinel: str | None
         dec = decode_payload(data)
     else:
         dec = F.struct(F.col(data).alias("text"), F.lit(None).cast("string").alias("error_type"))
-    decoded = df.withColumn("_dec", dec)
-    parsed = decoded.withColumn("json", json_value(F.col("_dec.text"), sentinel))
-    error = F.coalesce(
-        F.col("_dec.error_type"), F.when(F.col("json").isNull(), F.lit("json"))
-    )
-    return parsed.select(
-        *[c for c in df.columns],
-        F.col("_dec.text").alias("text"),
-        "json",
-        error.alias("error_type"),
-    )
+    decoded = evaluate_once(df.select("*", dec.alias("_dec")))
+    decoded = evaluate_once(decoded.select(*df.columns, F.col("_dec.text").alias("text"), F.col("_dec.error_type").alias("_err")))
+    parsed = evaluate_once(decoded.select("*", json_value(F.col("text"), sentinel).alias("json")))
+    error = F.coalesce(F.col("_err"), F.when(F.col("text").isNotNull() & F.col("json").isNull(), F.lit("json")))
+    return evaluate_once(parsed.select(*df.columns, "text", "json", error.alias("error_type")))
 
 
 ERROR_REASONS = {

@@ -31,9 +31,8 @@ def deliver(messages: DataFrame, clock: Column | str = "arrival_ts", sentinel: s
 def landed_records(delivered: DataFrame) -> DataFrame:
     """Typed records of the valid messages: ``record_id``, ``processing_date``
     and the 13 record fields read by key from the JSON object."""
-    return delivered.where(F.col("error_type").isNull()).select(
-        "record_id", "processing_date", *P.record_from_json(F.col("json"))
-    )
+    valid = delivered.where(F.col("error_type").isNull()).select("record_id", "processing_date", "json")
+    return P.with_record_fields(valid).drop("json")
 
 
 def raw_lines(delivered: DataFrame) -> DataFrame:
@@ -67,15 +66,16 @@ def validated_payloads(messages: DataFrame, sentinel: str | None = None) -> Data
     sentinel = sentinel or P.new_sentinel()
     decoded = decoded_payloads(messages).where(F.col("text").isNotNull())
     parsed = decoded.withColumn("json", P.json_value(F.col("text"), sentinel))
-    valid = F.col("json").isNotNull()
-    kind = F.when(valid, P.json_kind(F.col("text")))
-    is_object = kind == "object"
-    drift = P.key_drift(F.col("text"), F.col("json"))
-    return parsed.select(
-        "record_id",
-        valid.alias("valid"),
-        kind.alias("kind"),
-        *[F.when(is_object, c).alias(name) for name, c in drift.items()],
+    shaped = parsed.select(
+        "record_id", "text", "json",
+        F.col("json").isNotNull().alias("valid"),
+        F.when(F.col("json").isNotNull(), P.json_kind(F.col("text"))).alias("kind"),
+    )
+    drift = P.key_drift(shaped)
+    is_object = F.col("kind") == "object"
+    return drift.select(
+        "record_id", "valid", "kind",
+        *[F.when(is_object, F.col(c)).alias(c) for c in ("unknown_keys", "missing_keys", "wrong_types")],
     )
 
 

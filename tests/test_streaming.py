@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from emberlake.functions.payloads import record_from_json
+from emberlake.functions.payloads import with_record_fields
 from emberlake.operators import delivery as D
 from emberlake.operators import reports as R
 from emberlake.plans.stream_jobs import restart_delivery
@@ -80,9 +80,9 @@ def test_dedupe_hourly_and_latest(spark, scratch):
 
     target = os.path.join(scratch, "latest")
     S.start_upsert_latest(SD.message_stream(spark, topic, max_files_per_trigger=1), target, os.path.join(scratch, "ck3")).awaitTermination()
-    typed = D.deliver(src).where("error_type IS NULL").select(
-        "record_id", "arrival_ts", "sequence_number", *record_from_json(F.col("json")),
-    ).where("marca IS NOT NULL AND modelo IS NOT NULL AND anio IS NOT NULL")
+    typed = with_record_fields(D.deliver(src).where("error_type IS NULL").select(
+        "record_id", "arrival_ts", "sequence_number", "json",
+    )).where("marca IS NOT NULL AND modelo IS NOT NULL AND anio IS NOT NULL")
     want = S._latest(typed).drop("sequence_number")
     assert rows_of(S.read_latest(spark, target)) == rows_of(want.select(*S.read_latest(spark, target).columns))
 
