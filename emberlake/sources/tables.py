@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberlake.functions.frames import spread_small_input
+
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` stored as ``<root>/<name>.parquet``."""
@@ -25,14 +27,14 @@ def lake_records(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_lines(spark: SparkSession, root: str) -> DataFrame:
     """Incoming CSV files in line form ``(file_name, line_no, line)``."""
-    return read_table(spark, root, "csv_lines").select("file_name", "line_no", "line")
+    return spread_small_input(read_table(spark, root, "csv_lines").select("file_name", "line_no", "line"))
 
 
 def stream_records(spark: SparkSession, root: str) -> DataFrame:
     """Messages on the stream, one row per delivery."""
-    return read_table(spark, root, "stream_records")
+    return spread_small_input(read_table(spark, root, "stream_records"))
 
 
 def transform_batches(spark: SparkSession, root: str) -> DataFrame:
     """Invocations of the delivery transform with their record batches."""
-    return read_table(spark, root, "transform_batches")
+    return spread_small_input(read_table(spark, root, "transform_batches"))
