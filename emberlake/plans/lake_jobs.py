@@ -325,3 +325,53 @@ def run_lake_end_to_end(spark: SparkSession, root: str, database: str = DATABASE
     if not fs.list_files(p["errors"]):
         out = out.unionByName(spark.createDataFrame([("errors", 0)], "table_name string, row_count bigint"))
     return out
+
+
+# Report jobs as run in production -------------------------------------------------------
+
+def _report_job(spark: SparkSession, root: str, report: str) -> DataFrame:
+    key = REPORTS[report][0]
+    register_given_lake(spark, root)
+    out = os.path.join(work_dir(spark, "processed"), report)
+    run_report_job(spark, report, out)
+    return R.by_mean_emissions(spark.table(f"{DATABASE}.{report}"), key)
+
+
+def report_by_make_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read the lake by name, write ``by_make`` as Parquet (replacing an
+    earlier run), register it, log the counts, and return it read back."""
+    return _report_job(spark, root, "by_make")
+
+
+def report_by_vehicle_class_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same job for ``by_vehicle_class``."""
+    return _report_job(spark, root, "by_vehicle_class")
+
+
+def catalog_scan_conformed(spark: SparkSession, root: str) -> DataFrame:
+    """Read the landed table by database and table name, conformed to the
+    record schema."""
+    return conform_lake(spark.table(register_given_lake(spark, root)))
+
+
+def daily_report_by_make_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the per-date manufacturer report partitioned by date and read it
+    back (each date folder holds that day's makes)."""
+    out = os.path.join(work_dir(spark, "daily"), "by_make_daily")
+    R.daily_report_by_make(conform_lake(spark.table(register_given_lake(spark, root)))).write.mode(
+        "overwrite"
+    ).partitionBy("processing_date").parquet(out)
+    df = spark.read.parquet(out)
+    return df.select(F.col("processing_date").cast("string").alias("processing_date"),
+                     *[c for c in df.columns if c != "processing_date"])
+
+
+def dedupe_lake_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the duplicate-free lake, partitioned by date, and read it back."""
+    from emberlake.sources.tables import lake_records
+
+    out = os.path.join(work_dir(spark, "dedupe"), "vehicle_fuel_data_unique")
+    R.dedupe_lake_records(lake_records(spark, root)).write.mode("overwrite").partitionBy("processing_date").parquet(out)
+    df = spark.read.parquet(out)
+    cols = [c for c in df.columns if c not in ("processing_date", "copies")]
+    return df.select(*cols, F.col("processing_date").cast("string").alias("processing_date"), "copies")

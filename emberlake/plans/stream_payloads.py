@@ -200,3 +200,15 @@ def record_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("error_type").isNotNull()).alias("messages_failed"),
     ).withColumn("_k", F.lit(1))
     return csv.join(msgs, "_k").drop("_k")
+
+
+def keyed_publish_job(spark: SparkSession, root: str, partitions: int = 16) -> DataFrame:
+    """Append the landed records to a topic folder as keyed messages and
+    return the topic read back."""
+    import os
+
+    from emberlake.session import work_dir
+
+    topic = os.path.join(work_dir(spark, "topic"), "messages")
+    publish_keyed(lake_records(spark, root), topic, partitions)
+    return spark.read.parquet(topic)
