@@ -14,12 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach.  Only
     when it is unset (a local session) is a fresh local folder taken and
-    recorded in the session.
+    recorded in the session; a cluster session without the setting is an
+    error rather than a folder on one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="run-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
