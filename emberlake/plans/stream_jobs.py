@@ -43,6 +43,13 @@ def deliver_stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
     return D.landed_records(D.deliver(stream_records(spark, root)))
 
 
+def deliver_stream_to_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Run delivery as a stream and read the raw zone back: one line per
+    landed message with the date partition it was written under."""
+    paths = deliver_to_lake(spark, topic_stream(spark, root), work_dir(spark, "delivery-raw"))
+    return SD.read_raw_zone(spark, paths["raw"])
+
+
 def route_delivery_errors(spark: SparkSession, root: str) -> DataFrame:
     """Run delivery as a stream and read its error table back."""
     paths = deliver_to_lake(spark, topic_stream(spark, root), work_dir(spark, "delivery"))
