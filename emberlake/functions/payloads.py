@@ -95,9 +95,13 @@ def variant_kind(sub: Column) -> Column:
     """JSON kind of a VARIANT value: 'string', 'number', 'boolean', 'null',
     'object' or 'array'; NULL when the value is absent.  NaN and Infinity,
     which Spark keeps as doubles, are numbers."""
-    schema = F.schema_of_variant(sub)
+    return schema_kind(F.schema_of_variant(sub))
+
+
+def schema_kind(schema: Column) -> Column:
+    """JSON kind named by a VARIANT schema string; NULL for no schema."""
     return (
-        F.when(sub.isNull(), F.lit(None).cast("string"))
+        F.when(schema.isNull(), F.lit(None).cast("string"))
         .when(schema == "STRING", F.lit("string"))
         .when(schema.isin(*_NUMERIC_KINDS) | schema.startswith("DECIMAL"), F.lit("number"))
         .when(schema == "BOOLEAN", F.lit("boolean"))
@@ -120,10 +124,10 @@ def with_record_fields(df: DataFrame, value: str = "json", prefix: str = "") ->
     subs = evaluate_once(df.select(
         "*", *[F.variant_get(F.col(value), _key_path(k), "variant").alias(f"_v_{n}") for n, k in keys.items()]
     ))
-    kinds = evaluate_once(subs.select("*", *[variant_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in keys]))
+    kinds = evaluate_once(subs.select("*", *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in keys]))
     cols = []
     for name in RECORD_COLUMNS:
-        sub, kind = F.col(f"_v_{name}"), F.col(f"_k_{name}")
+        sub, kind = F.col(f"_v_{name}"), schema_kind(F.col(f"_k_{name}"))
         if name in TEXT_FIELDS:
             col = F.when(kind == "string", F.variant_get(sub, "$", "string"))
         else:
@@ -166,11 +170,13 @@ def key_drift(df: DataFrame, text: str = "text", value: str = "json") -> DataFra
     order); NULL handling of non-objects is left to the caller."""
     keys = F.map_keys(F.from_json(F.col(text), T.MapType(T.StringType(), T.StringType())))
     known = F.array(*[F.lit(k) for k in JSON_KEY_ORDER])
+    # The schema of each field is derived once and then only compared.
     staged = evaluate_once(df.select(
         "*", keys.alias("_keys"),
-        *[F.variant_get(F.col(value), _key_path(JSON_KEYS[n]), "variant").alias(f"_v_{n}") for n in RECORD_COLUMNS],
+        *[F.schema_of_variant(F.variant_get(F.col(value), _key_path(JSON_KEYS[n]), "variant")).alias(f"_v_{n}")
+          for n in RECORD_COLUMNS],
     ))
-    kinds = evaluate_once(staged.select("*", *[variant_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in RECORD_COLUMNS]))
+    kinds = evaluate_once(staged.select("*", *[schema_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in RECORD_COLUMNS]))
     wrong = []
     for name in RECORD_COLUMNS:
         kind = F.col(f"_k_{name}")

@@ -63,9 +63,8 @@ def decoded_payloads(messages: DataFrame) -> DataFrame:
 
 def validated_payloads(messages: DataFrame, sentinel: str | None = None) -> DataFrame:
     """Shape and schema drift of every decodable payload."""
-    sentinel = sentinel or P.new_sentinel()
-    decoded = decoded_payloads(messages).where(F.col("text").isNotNull())
-    parsed = decoded.withColumn("json", P.json_value(F.col("text"), sentinel))
+    checked = P.decode_and_validate(messages.select("record_id", "data"), "data", sentinel)
+    parsed = checked.where(F.col("text").isNotNull())
     shaped = parsed.select(
         "record_id", "text", "json",
         F.col("json").isNotNull().alias("valid"),
