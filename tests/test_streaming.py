@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.payloads import with_record_fields
 from emberlake.operators import delivery as D
 from emberlake.operators import reports as R
-from emberlake.plans.stream_jobs import restart_delivery
+from emberlake.plans.stream_jobs import deliver_stream_to_raw_zone, restart_delivery
 from emberlake.streaming import delivery as SD
 from emberlake.streaming import stateful as S
 
@@ -102,3 +102,8 @@ def test_top_makes_within_bound(spark, scratch):
     for key, c in exact.items():
         if c > tenth + 2 * slack:
             assert key in got
+
+
+def test_stream_job_raw_zone_equals_batch_lines(spark):
+    got = rows_of(deliver_stream_to_raw_zone(spark, data_dir("sf0.01")))
+    assert got == rows_of(D.raw_lines(_batch_delivery(spark)))
