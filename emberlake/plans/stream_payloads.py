@@ -193,13 +193,16 @@ def record_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("records_read"),
         F.count_if(F.col("reject_reason").isNull()).alias("records_sent"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("records_rejected"),
-    ).withColumn("_k", F.lit(1))
+    )
     msgs = D.deliver(stream_records(spark, root)).agg(
         F.count(F.lit(1)).alias("messages_read"),
         F.count_if(F.col("error_type").isNull()).alias("messages_landed"),
         F.count_if(F.col("error_type").isNotNull()).alias("messages_failed"),
-    ).withColumn("_k", F.lit(1))
-    return csv.join(msgs, "_k").drop("_k")
+    )
+    # Each side is one row; stacking them and taking each column's one
+    # value gives the combined row without a join.
+    both = csv.unionByName(msgs, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in csv.columns + msgs.columns])
 
 
 def keyed_publish_job(spark: SparkSession, root: str, partitions: int = 16) -> DataFrame:
