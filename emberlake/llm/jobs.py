@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from emberlake.llm.byte_bpe import token_digests
 from emberlake.llm.hash_ring import shard_rows
 from emberlake.llm.licence_scan import scan_licences
+from emberlake.llm.near_duplicates import near_duplicates
+from emberlake.llm.quality_classifier import score_quality
 from emberlake.llm.quality_rules import apply_quality_rules
 from emberlake.llm.source_mixing import mix_sources, rotating_weights, source_targets, word_count
 from emberlake.llm.vector_search import nearest_neighbours
 
+GOOD_SCORE = 0.7
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -66,3 +69,27 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors.filter("vec_id % 20 = 0"), vectors)
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents; a quarter of the labels is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(docs, _table(spark, folder, "labels"), may_learn=~held_out)
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def score_documents(spark, folder):
+    raise NotImplementedError
+
+
+def remove_repeated_passages(spark, folder):
+    raise NotImplementedError
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents: 3-word shingles, similarity 0.85 or more."""
+    return near_duplicates(_table(spark, folder, "documents"), width=3, similarity=0.85).drop("set_id")

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from emberlake.llm.words import ALNUM, Words, words_of
+from emberlake.llm.words import ALNUM, Words, small_slices, words_of
 
 #: Phrases that name a licence by themselves, and its label.
 NAMED = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -74,7 +74,7 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[dict[int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = np.zeros(len(vocabulary), np.int64), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_slices(whole, 0)):
             words = words_of(batch.column(0), ALNUM)
             at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
             hit = np.flatnonzero(vocabulary[at] == words.hashes)
@@ -154,7 +154,7 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     phrases = [(_hashes(phrase), label) for phrase, label in NAMED.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_slices(whole, 1)):
             words = words_of(batch.column(1), ALNUM)
             n = batch.num_rows
             places, base, labels = [[] for _ in range(n)], [set() for _ in range(n)], [set() for _ in range(n)]

@@ -8,6 +8,7 @@ every process, which makes the hashes usable as join keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -156,3 +157,13 @@ def whole_windows(words: Words, width: int) -> np.ndarray:
     n = max(0, len(words.hashes) - width + 1)
     left = np.repeat(words.offsets[1:], words.counts())[:n] - np.arange(n)
     return np.flatnonzero(left >= width)
+
+
+def small_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each slice has about ``most_bytes`` of text at most, or one row."""
+    _, bounds = text_bytes(batch.column(column))
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most_bytes, "right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
