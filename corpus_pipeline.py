@@ -1,8 +1,75 @@
-"""Turn raw documents into a tokenized, deduplicated and mixed training corpus."""
+"""Turn raw documents into a deduplicated, mixed and tokenized training corpus.
 
-STAGES = []
+``run`` applies ``STAGES`` in order.  Every stage takes the documents that the
+one before it kept and writes its own result to shared storage, so a later
+failure never repeats earlier work.
+"""
 
+from __future__ import annotations
 
-def run(spark, sf_dir):
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from emberlake.llm.byte_bpe import encode_documents
+from emberlake.llm.jobs import GOOD_SCORE, mix_by_rotating_weights, rank_path
+from emberlake.llm.near_duplicates import near_duplicates
+from emberlake.llm.quality_classifier import score_quality
+from emberlake.llm.source_mixing import word_count
+from emberlake.llm.storage import stored
+from emberlake.llm.substring_dedup import remove_repeats
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier, trained on the folder's labels, finds good."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return score_quality(docs, labels).filter(F.col("score") >= GOOD_SCORE).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows without an id have no place in that order and stay; of rows equal in
+    id and text one stays.
+    """
+    copies = near_duplicates(docs, width=5, similarity=0.8).filter("not kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the runs of 50 words or more that stand earlier in the
+    corpus.  Texts without such runs stay as they are; texts of nothing else go."""
+    found = remove_repeats(docs, window=50).filter("n_removed < n_words or n_words = 0")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    found = found.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        changed = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        found = found.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
+    return found.select(*docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them: not at all, or up to three times."""
+    mixed = mix_by_rotating_weights(docs.withColumn("size", word_count("text")))
+    times = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+    return mixed.withColumn("copy", times).select(*docs.columns)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with their token ids."""
+    return encode_documents(docs, rank_path())
+
+
+STAGES = [
+    ("quality classifier", keep_good_texts),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", drop_repeated_passages),
+    ("source mixing", mix_sources),
+    ("tokenizing", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

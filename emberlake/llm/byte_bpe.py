@@ -84,7 +84,11 @@ def encode_documents(docs: DataFrame, rank_path: str, text: str = "text", ids: s
     schema = docs.select(*kept).schema.add(ids, "array<int>")
 
     def make(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoded = [[i for part in bpe.encode(t or "") for i in part] for t in batch.column(text).to_pylist()]
+        none = np.zeros(0, np.int32)
+        encoded = [
+            np.concatenate([none, *(np.asarray(part, np.int32) for part in bpe.encode(t or ""))])
+            for t in batch.column(kept.index(text)).to_pylist()
+        ]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(encoded, pa.list_(pa.int32()))], [*kept, ids])
 
     return _spark_batches(docs, kept, rank_path, make, schema)

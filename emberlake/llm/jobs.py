@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberlake.llm.byte_bpe import token_digests
+from emberlake.llm.class_ngrams import score_texts
 from emberlake.llm.hash_ring import shard_rows
 from emberlake.llm.licence_scan import scan_licences
 from emberlake.llm.near_duplicates import near_duplicates
 from emberlake.llm.quality_classifier import score_quality
 from emberlake.llm.quality_rules import apply_quality_rules
 from emberlake.llm.source_mixing import mix_sources, rotating_weights, source_targets, word_count
+from emberlake.llm.substring_dedup import remove_repeats
 from emberlake.llm.vector_search import nearest_neighbours
 
 GOOD_SCORE = 0.7
@@ -82,12 +84,20 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def score_documents(spark, folder):
-    raise NotImplementedError
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents; a fifth of them is held out of learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    return score_texts(_table(spark, folder, "documents"), may_learn=~held_out).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
 
 
-def remove_repeated_passages(spark, folder):
-    raise NotImplementedError
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without words that lie in a 20-word run found earlier, as counts and digests."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs, window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberlake.session import work_dir
 
@@ -17,3 +19,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_blocks(df: DataFrame, *order) -> DataFrame:
+    """Store ``df`` in range-partitioned blocks, numbered in ``order`` by a new column ``block``.
+
+    The table is bucketed by block, so later steps that group by block read it
+    without moving the rows again.  There are as many blocks as shuffle
+    partitions; size that setting so that a block fits in a task's memory.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"blocks_{uuid.uuid4().hex}"
+    (
+        df.repartitionByRange(n, *order).withColumn("block", F.spark_partition_id())
+        .write.bucketBy(n, "block").option("path", work_dir(spark, "blocks")).saveAsTable(name)
+    )
+    return spark.table(name)
