@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -81,7 +82,7 @@ def encode_documents(docs: DataFrame, rank_path: str, text: str = "text", ids: s
     replaced.  All other columns and all rows stay, repeated ones too.
     """
     kept = [c for c in docs.columns if c != ids]
-    schema = docs.select(*kept).schema.add(ids, "array<int>")
+    schema = docs.select(*kept).schema.add(ids, ArrayType(IntegerType()))
 
     def make(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
         none = np.zeros(0, np.int32)

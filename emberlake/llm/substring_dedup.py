@@ -167,5 +167,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
         blocks.select("block", text).groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(ask_windows, _ASKS)
     )
     before = _shared(windows, earlier=True)
-    schema = docs.schema.add(added[0], "long").add(added[1], "long").add(added[2], "string")
+    schema = docs.select(*columns).schema.add(added[0], "long").add(added[1], "long").add(added[2], "string")
     return by_block.cogroup(before.groupBy("block")).applyInArrow(remove, schema)
