@@ -26,6 +26,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 
 
+#: A-Z to a-z and nothing else: other letters keep their case.
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def words(text):
     return WORD.findall(text or "")
 
@@ -110,8 +114,7 @@ def test_shards_are_equally_full_without_gaps(docs, texts, empty):
 
 def test_language_model_base_counts_and_gain(docs, texts, empty):
     found = by_id(score_texts(docs, F.col("doc_id") % 5 != 1))
-    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    tokens = [words((t or "").translate(fold)) + [None] for t in texts]
+    tokens = [words((t or "").translate(LOWER)) + [None] for t in texts]
     count = Counter(w for k, t in enumerate(tokens) if k % 5 != 1 for w in t)
     total, distinct = sum(count.values()), len(count)
     for k, t in enumerate(tokens):
@@ -193,7 +196,7 @@ def test_licence_notices_are_found(docs, empty):
 
 def test_near_copies_form_groups(docs, texts, empty):
     def shingles(text):
-        own = words((text or "").lower())
+        own = words((text or "").translate(LOWER))
         return {tuple(own[i : i + 3]) for i in range(max(1, len(own) - 2))} if own else set()
 
     sets, parent = [shingles(t) for t in texts], list(range(len(texts)))
