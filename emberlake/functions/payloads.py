@@ -20,7 +20,11 @@ from emberlake.schema import (
 # Standard alphabet with at most two '=' at the end.  Together with a length
 # that is a multiple of 4 this is exactly strict padded base64: the last
 # 4-character group then holds 4, 3 or 2 data characters.
-BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}\z"
+
+# Spellings of infinity that Spark's JSON reader accepts besides Infinity and -Infinity.
+_ODD_INFINITY = r"INF|\+Infinity"
+_JSON_STRING = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -57,18 +61,23 @@ def new_sentinel() -> str:
 
 def json_value(text, sentinel: str) -> Column:
     """The JSON value of ``text`` as a VARIANT, or NULL if ``text`` is not
-    exactly one JSON value apart from surrounding white space.
+    exactly one JSON value apart from surrounding white space.  Bare NaN,
+    Infinity and -Infinity count as numbers.
 
     Spark's JSON reader accepts bare NaN and Infinity but ignores text after
     the first value.  Parsing ``[text, "<sentinel>"]`` instead makes trailing
     junk, a second value or an empty text a parse error, or moves the
     sentinel away from position 1.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), _c(text), F.lit(f',"{sentinel}"]')), "variant")
+    text = _c(text)
+    wrapped = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',"{sentinel}"]')), "variant", {"allowSingleQuotes": "false"}
+    )
+    odd = F.when(text.rlike(_ODD_INFINITY), F.regexp_replace(text, _JSON_STRING, "").rlike(_ODD_INFINITY)).otherwise(False)
     ok = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(sentinel)) & F.variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
-    return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
+    return F.when(ok & ~odd, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_kind(text) -> Column:
@@ -143,32 +152,11 @@ def with_record_fields(df: DataFrame, value: str = "json", prefix: str = "") ->
     return kinds.select(*[c for c in kinds.columns if c not in drop], *cols)
 
 
-def record_from_json(value, prefix: str = "") -> list[Column]:
-    """The 13 typed record fields of a JSON object VARIANT as expressions
-    (for use inside a single projection; see :func:`with_record_fields`)."""
-    value = _c(value)
-    out = []
-    for name in RECORD_COLUMNS:
-        sub = F.variant_get(value, _key_path(JSON_KEYS[name]), "variant")
-        kind = variant_kind(sub)
-        if name in TEXT_FIELDS:
-            col = F.when(kind == "string", F.variant_get(sub, "$", "string"))
-        else:
-            num = F.when(kind == "number", F.try_variant_get(sub, "$", "double"))
-            num = F.when(~F.isnan(num), num)
-            if name in INT_FIELDS:
-                col = F.when((num > INT_MIN - 1.0) & (num < INT_MAX + 1.0), num.cast("int"))
-            else:
-                col = num
-        out.append(col.alias(prefix + name))
-    return out
-
-
 def key_drift(df: DataFrame, text: str = "text", value: str = "json") -> DataFrame:
     """Add ``unknown_keys``, ``missing_keys`` and ``wrong_types`` of a JSON
     object against the record's 13 keys (in text order, respectively record
     order); NULL handling of non-objects is left to the caller."""
-    keys = F.map_keys(F.from_json(F.col(text), T.MapType(T.StringType(), T.StringType())))
+    keys = F.array_distinct(F.map_keys(F.from_json(F.col(text), T.MapType(T.StringType(), T.StringType()))))
     known = F.array(*[F.lit(k) for k in JSON_KEY_ORDER])
     # The schema of each field is derived once and then only compared.
     staged = evaluate_once(df.select(
@@ -226,8 +214,10 @@ def decode_and_validate(df: DataFrame, data: str = "data", sentinel: str | None
     ``error_type`` is ``'base64'``, ``'utf8'`` or ``'json'`` for an invalid
     payload and NULL for a valid one.  With ``encoded=False`` the payload is
     JSON text already (as the CSV producer publishes it) and only the JSON
-    check applies.
+    check applies.  An object may repeat a key; its last value counts, which
+    the session's setting for VARIANT values is set to allow.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sentinel = sentinel or new_sentinel()
     if encoded:
         dec = decode_payload(data)

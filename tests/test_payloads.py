@@ -170,3 +170,15 @@ def test_processing_date_ignores_session_time_zone(spark):
             assert got == {"a": "2026-10-01", "b": "2026-10-02"}, tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_unusual_payloads_match_python(spark):
+    # Made-up payloads at the edges of the two formats.
+    texts = ["{'a': 1}", '[-INF]', '[+Infinity]', '[INF]', '[-Infinity, NaN, Infinity]', '{"a": 1, "a": "x"}', '["INF \\" +Infinity"]',
+             '{"INF": [1]}', '[1] 2', '"a\tb"']
+    encoded = [base64.b64encode(t.encode()).decode() for t in texts] + ["MTI\n", "MTIz\n", "MTIz"]
+    rows = [(str(k), data, None) for k, data in enumerate(encoded)]
+    messages = spark.createDataFrame(rows, "record_id string, data string, arrival_ts timestamp")
+    got = {r.record_id: r.error_type for r in D.deliver(messages).collect()}
+    want = {str(k): None if python_parse(t)[0] else "json" for k, t in enumerate(texts)}
+    assert got == want | {"10": "base64", "11": "base64", "12": None}
