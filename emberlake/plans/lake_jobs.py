@@ -14,6 +14,7 @@ import logging
 import math
 import os
 import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -208,15 +209,16 @@ def update_incremental_report(spark: SparkSession, lake_dir: str, state_dir: str
     of dates they cover and a commit marker; a run reads the newest committed
     version, scans only the partition folders missing from its list (a
     partition filter, so no other folder is read), merges by summing counts
-    and sums and taking extremes, and commits version ``n+1``.  A run with no
+    and sums and taking extremes, and commits the next version.  A run with no
     new partition changes nothing.
     """
     fs = HadoopFS(spark)
     key, specs = _partials(report)
-    committed = sorted(
-        int(d.rstrip("/").rsplit("=", 1)[1]) for d in fs.list_dirs(state_dir)
-        if d.rstrip("/").rsplit("/", 1)[-1].startswith("v=") and fs.exists(os.path.join(d, "_COMMITTED"))
-    )
+    versions = {
+        int(d.rstrip("/").rsplit("=", 1)[1]): d for d in fs.list_dirs(state_dir)
+        if d.rstrip("/").rsplit("/", 1)[-1].startswith("v=")
+    }
+    committed = sorted(v for v, d in versions.items() if fs.exists(os.path.join(d, "_COMMITTED")))
     merged_dates: set[str] = set()
     state = None
     if committed:
@@ -233,7 +235,7 @@ def update_incremental_report(spark: SparkSession, lake_dir: str, state_dir: str
             partial = partial.unionByName(state).groupBy(key).agg(
                 *[combine[how](name).alias(name) for name, _, how in specs]
             )
-        version = (committed[-1] + 1) if committed else 0
+        version = max(versions, default=-1) + 1  # past any version that a stopped run left unfinished
         target = os.path.join(state_dir, f"v={version}")
         partial.write.mode("errorifexists").parquet(os.path.join(target, "state"))
         fs.write_text(os.path.join(target, "_DATES"), "\n".join(sorted(merged_dates | set(new_dates))) + "\n")
@@ -259,9 +261,12 @@ def reprocess_dates(spark: SparkSession, messages: DataFrame, raw_dir: str, erro
     replace exactly those partitions of the raw zone and the error table.
 
     Dynamic partition overwrite replaces only the partitions the job writes;
-    every other date keeps its files.
+    every other date keeps its files.  Partitions in the range that no longer
+    get a row are overwritten with an empty result.
     """
-    d = D.deliver(messages).where(F.col("processing_date").between(first, last))
+    start = datetime.fromisoformat(first).replace(tzinfo=timezone.utc)
+    stop = datetime.fromisoformat(last).replace(tzinfo=timezone.utc) + timedelta(days=1)
+    d = D.deliver(messages.where((F.col("arrival_ts") >= F.lit(start)) & (F.col("arrival_ts") < F.lit(stop))))
     d = d.persist()
     try:
         D.raw_lines(d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -270,6 +275,15 @@ def reprocess_dates(spark: SparkSession, messages: DataFrame, raw_dir: str, erro
         D.delivery_errors(d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "error_type", "processing_date"
         ).parquet(errors_dir)
+        # At most one row for each date and outcome.
+        found = {tuple(r) for r in d.select("error_type", "processing_date").distinct().collect()}
+        fs = HadoopFS(spark)
+        for outcome, folder in [(None, raw_dir)] + [(f.rsplit("=", 1)[1], f) for f in fs.list_dirs(errors_dir) if "error_type=" in f]:
+            empty = (D.raw_lines(d) if outcome is None else D.delivery_errors(d)).drop("error_type", "processing_date").limit(0)
+            for part in fs.list_dirs(folder):
+                date = part.rstrip("/").rsplit("=", 1)[1] if "processing_date=" in part else ""
+                if first <= date <= last and (outcome, date) not in found:
+                    empty.write.mode("overwrite").format("text" if outcome is None else "parquet").save(part)
     finally:
         d.unpersist()
 
@@ -312,18 +326,14 @@ def run_lake_end_to_end(spark: SparkSession, root: str, database: str = DATABASE
         run_report_job(spark, report, os.path.join(p["processed"], report), database)
     K.register_parquet_children(spark, p["processed"], database)
     K.register_table(spark, f"{database}.rejects", p["rejects"], "parquet")
-    fs = HadoopFS(spark)
-    tables = [("rejects", f"{database}.rejects"), ("vehicle_fuel_data", lake)]
-    if fs.list_files(p["errors"]):
-        K.register_table(spark, f"{database}.errors", p["errors"], "parquet", None, ["error_type", "processing_date"])
-        tables.append(("errors", f"{database}.errors"))
+    HadoopFS(spark).mkdirs(p["errors"])  # a run without errors has written none
+    K.register_table(spark, f"{database}.errors", p["errors"], "parquet", K.ERROR_SCHEMA, ["error_type", "processing_date"])
+    tables = [("rejects", f"{database}.rejects"), ("vehicle_fuel_data", lake), ("errors", f"{database}.errors")]
     tables += [("by_make", f"{database}.by_make"), ("by_vehicle_class", f"{database}.by_vehicle_class")]
     out = None
     for label, name in tables:
         part = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("table_name"), "row_count")
         out = part if out is None else out.unionByName(part)
-    if not fs.list_files(p["errors"]):
-        out = out.unionByName(spark.createDataFrame([("errors", 0)], "table_name string, row_count bigint"))
     return out
 
 

@@ -13,6 +13,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from emberlake.functions.payloads import utc_date
 from emberlake.operators import delivery as D
 from emberlake.session import work_dir
 from emberlake.sources.tables import stream_records
@@ -38,8 +39,10 @@ def deliver_to_lake(spark: SparkSession, messages: DataFrame, work: str, **kw) -
 
 
 def deliver_stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The typed records delivery lands; the same transform the stream
-    applies, evaluated over the whole table."""
+    """Deliver the stream into a raw zone and an error table, and return the
+    typed records it landed.  Raw-zone lines hold only the message, so the
+    record ids come from the same transform over the stream's table."""
+    deliver_to_lake(spark, topic_stream(spark, root), work_dir(spark, "delivery-lake"))
     return D.landed_records(D.deliver(stream_records(spark, root)))
 
 
@@ -109,7 +112,7 @@ def stream_daily_report_with_watermark(spark: SparkSession, root: str) -> DataFr
     q = S.start_daily_report_with_watermark(topic_stream(spark, root), out, os.path.join(work, "checkpoint"))
     q.awaitTermination()
     return spark.read.parquet(out).select(
-        F.date_format(F.col("day_start"), "yyyy-MM-dd").alias("day"), "marca", "total_modelos",
+        utc_date("day_start").alias("day"), "marca", "total_modelos",
         "emisiones_promedio", "consumo_promedio",
     )
 
@@ -130,11 +133,15 @@ def upsert_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     return S.read_latest(spark, target)
 
 
-def stream_micro_batching(spark: SparkSession, root: str, max_bytes_per_trigger: int = 1 << 20) -> DataFrame:
-    """Micro-batches of the stream capped at ``max_bytes_per_trigger`` of
-    input files, with their message counts and arrival ranges."""
+def micro_batches(spark: SparkSession, topic_dir: str, max_bytes_per_trigger: int = 1 << 20,
+                  trigger: dict | None = None) -> DataFrame:
+    """Consume a topic folder in micro-batches of about ``max_bytes_per_trigger``
+    of input files, one file at least, and return their message counts and
+    arrival ranges.  ``trigger`` also cuts by time, such as
+    ``{"processingTime": "60 seconds"}``; the default drains the topic and stops.
+    """
     work = work_dir(spark, "batches")
     out = os.path.join(work, "out")
-    q = S.start_batch_accounting(topic_stream(spark, root, max_bytes_per_trigger=max_bytes_per_trigger), out, os.path.join(work, "checkpoint"))
-    q.awaitTermination()
+    messages = SD.message_stream(spark, topic_dir, max_bytes_per_trigger=max_bytes_per_trigger)
+    S.start_batch_accounting(messages, out, os.path.join(work, "checkpoint"), trigger).awaitTermination()
     return S.read_batch_accounting(spark, out)

@@ -46,16 +46,6 @@ def publish_keyed(records: DataFrame, topic_dir: str, partitions: int = 16) -> N
     D.keyed_messages(records).repartition(partitions, "partition_key").write.mode("append").parquet(topic_dir)
 
 
-def landed_stream_records(spark: SparkSession, root: str) -> DataFrame:
-    """The typed records that delivery lands from ``stream_records``."""
-    return D.landed_records(D.deliver(stream_records(spark, root)))
-
-
-def delivery_error_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The error-table rows that delivery routes from ``stream_records``."""
-    return D.delivery_errors(D.deliver(stream_records(spark, root)))
-
-
 def transform_record_batches(spark: SparkSession, root: str) -> DataFrame:
     return D.transformed_batches(transform_batches(spark, root))
 

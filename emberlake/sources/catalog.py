@@ -15,6 +15,9 @@ from emberlake.schema import BY_MAKE_SCHEMA, BY_VEHICLE_CLASS_SCHEMA, DATABASE
 from emberlake.session import HadoopFS
 
 REPORT_SCHEMAS = {"by_make": BY_MAKE_SCHEMA, "by_vehicle_class": BY_VEHICLE_CLASS_SCHEMA}
+ERROR_SCHEMA = T.StructType([
+    T.StructField(c, T.StringType()) for c in ("record_id", "raw", "reason", "error_type", "processing_date")
+])
 
 
 def _ddl(schema: T.StructType) -> str:

@@ -6,18 +6,17 @@ the delivery transform to each micro-batch and writes two outputs:
 * the raw zone, newline-delimited JSON under ``processing_date=YYYY-MM-DD``;
 * the error table, Parquet under ``error_type=…/processing_date=…``.
 
-Both outputs of a micro-batch are first written to a staging folder unique
-to this run and then published by renaming each file to a name fixed by the
-batch id and the writing task (``b<batch>-part-<task>…``).  A batch that is
-replayed after a failure produces the same names, so files already
-published are skipped and nothing lands twice; a ``published/<batch>``
-marker makes replays of fully published batches a no-op.
+Both outputs of a micro-batch are first written whole to a staging folder,
+which ``staged/<batch>`` then names.  Only after that are its files moved to
+their places.  A batch replayed after a failure moves what is left of the
+same finished stage instead of computing it again, so nothing is lost or
+lands twice however the replay would split the input; ``published/<batch>``
+makes replays of fully published batches a no-op.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -28,14 +27,12 @@ from emberlake.operators import delivery as D
 from emberlake.schema import STREAM_RECORD_SCHEMA
 from emberlake.session import HadoopFS
 
-_PART = re.compile(r"^(part-\d+)-.*?(\.c\d+)?(\.[a-z0-9.]+)?$")
-
 
 def message_stream(
     spark: SparkSession,
     folder: str,
     glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 256,
     max_bytes_per_trigger: int | None = None,
     schema=STREAM_RECORD_SCHEMA,
 ) -> DataFrame:
@@ -43,15 +40,15 @@ def message_stream(
 
     ``max_files_per_trigger`` or ``max_bytes_per_trigger`` cap a micro-batch,
     as the delivery buffers cap a batch by size; the trigger interval caps it
-    by time.  Spark accepts one of the two caps at a time.
+    by time.  Spark accepts one of the two caps at a time; bytes win.
     """
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    elif max_bytes_per_trigger:
+    if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
+    else:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
 
 
@@ -68,45 +65,46 @@ class BatchPublisher:
         self.clock = clock
         self.only_dates = only_dates
         self.encoded = encoded
-        self.run = uuid.uuid4().hex[:12]
         self.sentinel = new_sentinel()
         self.fs = HadoopFS(spark)
 
-    def _publish(self, staged_root: str, target_root: str, batch_id: int) -> None:
-        prefix = self.fs.qualify(staged_root).rstrip("/") + "/"
-        for src in self.fs.list_files(staged_root):
-            rel = src[len(prefix):] if src.startswith(prefix) else os.path.basename(src)
-            folder, name = os.path.split(rel)
-            m = _PART.match(name)
-            stem = m.group(1) if m else name
-            seq = (m.group(2) or "") if m else ""
-            ext = (m.group(3) or "") if m else ""
-            dst = os.path.join(target_root, folder, f"b{batch_id:010d}-{stem}{seq}{ext}")
-            if not self.fs.exists(dst):
-                self.fs.rename(src, dst)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        marker = os.path.join(self.checkpoint, "published", str(batch_id))
-        if self.fs.exists(marker):
-            return
+    def _stage(self, batch: DataFrame, batch_id: int) -> str:
+        """Write both outputs of the batch to a new folder."""
         delivered = D.deliver(batch, clock=self.clock, sentinel=self.sentinel, encoded=self.encoded)
         if self.only_dates is not None:
             delivered = delivered.where(F.col("processing_date").between(*self.only_dates))
         delivered = delivered.persist()
         try:
-            stage = os.path.join(self.checkpoint, "staging", f"{batch_id}-{self.run}")
-            D.raw_lines(delivered).write.mode("errorifexists").partitionBy("processing_date").text(
-                os.path.join(stage, "raw")
-            )
-            D.delivery_errors(delivered).write.mode("errorifexists").partitionBy("error_type", "processing_date").parquet(
+            stage = os.path.join(self.checkpoint, "staging", f"{batch_id}-{uuid.uuid4().hex[:12]}")
+            D.raw_lines(delivered).write.partitionBy("processing_date").text(os.path.join(stage, "raw"))
+            D.delivery_errors(delivered).write.partitionBy("error_type", "processing_date").parquet(
                 os.path.join(stage, "errors")
             )
-            self._publish(os.path.join(stage, "raw"), self.raw_dir, batch_id)
-            self._publish(os.path.join(stage, "errors"), self.errors_dir, batch_id)
-            self.fs.write_text(marker, "published\n")
+            return stage
         finally:
             delivered.unpersist()
 
+    def _publish(self, staged_root: str, target_root: str, batch_id: int) -> None:
+        """Move every file still staged to its place; files moved before are no longer there."""
+        prefix = self.fs.qualify(staged_root).rstrip("/") + "/"
+        for src in self.fs.list_files(staged_root):
+            folder, name = os.path.split(src.removeprefix(prefix))
+            if not self.fs.rename(src, os.path.join(target_root, folder, f"b{batch_id:010d}-{name}")):
+                raise OSError(f"could not publish {src}")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        published = os.path.join(self.checkpoint, "published", str(batch_id))
+        if self.fs.exists(published):
+            return
+        finished = os.path.join(self.checkpoint, "staged", str(batch_id))
+        stage = (self.fs.read_text(finished) or "").strip()
+        if not stage:
+            stage = self._stage(batch, batch_id)
+            self.fs.write_text(finished, stage + "\n")
+        self._publish(os.path.join(stage, "raw"), self.raw_dir, batch_id)
+        self._publish(os.path.join(stage, "errors"), self.errors_dir, batch_id)
+        self.fs.write_text(published, "published\n")
+
 
 def start_delivery(
     messages: DataFrame,

@@ -1,13 +1,17 @@
 """Streaming jobs equal their batch counterparts and survive restarts."""
 
+import base64
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberlake.functions.payloads import with_record_fields
 from emberlake.operators import delivery as D
 from emberlake.operators import reports as R
-from emberlake.plans.stream_jobs import deliver_stream_to_raw_zone, restart_delivery
+from emberlake.plans.lake_jobs import reprocess_dates
+from emberlake.plans.stream_jobs import deliver_stream_to_raw_zone, micro_batches, restart_delivery
 from emberlake.streaming import delivery as SD
 from emberlake.streaming import stateful as S
 
@@ -107,3 +111,58 @@ def test_top_makes_within_bound(spark, scratch):
 def test_stream_job_raw_zone_equals_batch_lines(spark):
     got = rows_of(deliver_stream_to_raw_zone(spark, data_dir("sf0.01")))
     assert got == rows_of(D.raw_lines(_batch_delivery(spark)))
+
+
+@pytest.mark.parametrize("moved", [0, 5])
+def test_delivery_stopped_while_publishing_lands_every_row_once(spark, scratch, monkeypatch, moved):
+    topic = _topic(spark, scratch, files=2)
+    raw, errors, ckpt = (os.path.join(scratch, k) for k in ("raw", "errors", "ckpt"))
+    start = lambda: SD.start_delivery(SD.message_stream(spark, topic), raw, errors, ckpt)
+    rename, calls = SD.HadoopFS.rename, []
+
+    def fail_later(self, src, dst):
+        calls.append(src)
+        if len(calls) > moved:
+            raise OSError("storage is gone")
+        return rename(self, src, dst)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(SD.HadoopFS, "rename", fail_later)
+        with pytest.raises(Exception, match="storage is gone"):
+            start().awaitTermination()
+    spark.conf.set("spark.sql.files.minPartitionNum", "13")
+    try:
+        start().awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    d = _batch_delivery(spark)
+    assert rows_of(SD.read_raw_zone(spark, raw)) == rows_of(D.raw_lines(d))
+    assert SD.read_errors(spark, errors).count() == D.delivery_errors(d).count()
+
+
+def test_reprocessing_moves_a_corrected_message_out_of_the_errors(spark, scratch):
+    # Made-up messages: the second one is broken at first.
+    def messages(second):
+        rows = [("1", "{}", datetime(2026, 11, 1, 12)), ("2", second, datetime(2026, 11, 2, 12)), ("3", "{", datetime(2026, 11, 5, 12))]
+        return spark.createDataFrame(
+            [(i, 0, "x", t, base64.b64encode(m.encode()).decode()) for i, m, t in rows],
+            "record_id string, sequence_number long, partition_key string, arrival_ts timestamp, data string")
+
+    topic, raw, errors = (os.path.join(scratch, k) for k in ("topic", "raw", "errors"))
+    messages("{oops").write.parquet(topic)
+    SD.start_delivery(SD.message_stream(spark, topic), raw, errors, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert {r.record_id for r in SD.read_errors(spark, errors).collect()} == {"2", "3"}
+    reprocess_dates(spark, messages('{"a": 1}'), raw, errors, "2026-11-02", "2026-11-03")
+    assert {r.record_id for r in SD.read_errors(spark, errors).collect()} == {"3"}
+    assert sorted(r.value for r in SD.read_raw_zone(spark, raw).collect()) == ['{"a": 1}', "{}"]
+
+
+def test_smaller_byte_caps_give_more_batches(spark, scratch):
+    topic = _topic(spark, scratch)
+    total = spark.read.parquet(topic).count()
+    sizes = []
+    for cap in (1, 1 << 40):
+        got = micro_batches(spark, topic, max_bytes_per_trigger=cap).collect()
+        assert sum(r.messages for r in got) == total
+        sizes.append(len(got))
+    assert sizes == [6, 1]
