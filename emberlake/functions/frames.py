@@ -15,17 +15,3 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     filter on generator output cannot be pushed below it.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scanned table over the cluster's cores when the scan
-    yields fewer partitions than there are cores.
-
-    A large table already arrives in many splits and is returned unchanged;
-    only a small input (one file, one row group) pays a cheap shuffle so
-    that per-row parsing does not run in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -379,6 +379,8 @@ def sample_by_make(records: DataFrame, fraction: float = 0.01, seed: int = 42) -
 
     A Bernoulli draw per row keeps every make's share in expectation
     (stratification with equal rates) and repeats are drawn separately.  The
-    seeded generator makes the sample repeatable for the same input files.
+    draw hashes the seed and the row's place in its file, so the same files
+    give the same sample however they are split over tasks.
     """
-    return records.where(F.rand(seed) < F.lit(fraction))
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return records.where(F.shiftrightunsigned(draw, 11) < F.lit(int(fraction * (1 << 53))))
