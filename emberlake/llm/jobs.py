@@ -14,6 +14,7 @@ from emberlake.llm.near_duplicates import near_duplicates
 from emberlake.llm.quality_classifier import score_quality
 from emberlake.llm.quality_rules import apply_quality_rules
 from emberlake.llm.source_mixing import mix_sources, rotating_weights, source_targets, word_count
+from emberlake.llm.storage import stored
 from emberlake.llm.substring_dedup import remove_repeats
 from emberlake.llm.vector_search import nearest_neighbours
 
@@ -46,6 +47,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources at weights 1, 2, 3, ... takes from each document."""
     sized = _table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    sized = stored(sized, "document-sizes")  # the mix reads the sizes several times, the texts once
     return mix_by_rotating_weights(sized).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
