@@ -13,7 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass takes the smallest label among a node's neighbours and then that
     label's own label, so long chains shrink by half or more.
     """
-    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    # Both directions come from one row: computed twice, links might not be the same both times.
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = stored(links.select(both.alias("link")).select("link.*").distinct(), "links")
     labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")), "labels")
     while True:
         near = (

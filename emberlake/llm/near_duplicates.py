@@ -34,6 +34,11 @@ def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def set_id(found: np.ndarray) -> bytes:
+    """A 128-bit hash of a whole shingle set."""
+    return np.array([mix(found ^ np.uint64(salt)).sum(dtype=np.uint64) for salt in (0x5BD1E995, 0xC2B2AE35)], np.uint64).tobytes()
+
+
 def sketch_texts(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
     """(key, n_shingles, set_id, sketch) of every row; equal sets have equal 128-bit ids."""
 
@@ -41,9 +46,8 @@ def sketch_texts(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
         for batch in (part for whole in batches for part in small_slices(whole, 1)):
             sizes, ids, sketches = [], [], []
             for found in shingle_sets(words_of(batch.column(1), LOWER), width):
-                sums = [mix(found ^ np.uint64(salt)).sum(dtype=np.uint64) for salt in (0x5BD1E995, 0xC2B2AE35)]
                 sizes.append(len(found))
-                ids.append(np.array(sums, np.uint64).tobytes())
+                ids.append(set_id(found))
                 sketches.append(found[:SKETCH].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
@@ -110,7 +114,8 @@ def links_to_pivot(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
 
 def links_in_tile(tile: pa.Table, similarity: float) -> pa.Table:
     """A spanning forest of the links between the sets of one tile, found by
-    exact intersection sizes of all its sets at once."""
+    exact intersection sizes of all its sets at once.  Rows may come in any order."""
+    tile = tile.sort_by("node")
     nodes, sets = tile["node"].to_numpy(), _sets_of(tile["shingles"].combine_chunks())
     sizes = np.array([len(s) for s in sets])
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -209,10 +214,12 @@ def near_duplicates(
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in small_slices(whole, 1)):
             found = shingle_sets(words_of(batch.column(1), LOWER), width)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in found], pa.binary())], ["node", "shingles"])
+            # A repeated key also brings texts of other sets, which are left out.
+            right = [s.tobytes() if set_id(s) == own else None for s, own in zip(found, batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(right, pa.binary())], ["node", "shingles"]).filter(
+                pa.array([s is not None for s in right], pa.bool_()))
 
-    texts = docs.select(ref.alias("ref"), text).join(wanted, "ref").select("node", text)
+    texts = docs.select(ref.alias("ref"), text).join(wanted, "ref").select("node", text, "set_id")
     shingles = stored(texts.mapInArrow(full_sets, "node long, shingles binary"), "shingles")
     grouped = connected_components(group_links(stars, shingles, similarity))
     least = sets.join(grouped, "node").select("set_id", "component", "least_key")

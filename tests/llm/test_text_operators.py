@@ -12,6 +12,7 @@ import pytest
 
 from emberlake.llm.byte_bpe import ByteBpe, encode_documents, token_digests
 from emberlake.llm.class_ngrams import score_texts
+from emberlake.llm.components import connected_components
 from emberlake.llm.hash_ring import shard_rows
 from emberlake.llm.licence_scan import scan_licences
 from emberlake.llm.near_duplicates import near_duplicates
@@ -211,6 +212,28 @@ def test_near_copies_form_groups(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_copies_of_a_repeated_key(spark):
+    rng = random.Random(8)
+    first, second = ([str(rng.random()) for _ in range(100)] for _ in range(2))
+    rows = [(5, first), (5, second), (7, first[:-1]), (9, second[1:]), (3, first[:50] + second[:50])]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")
+    found = near_duplicates(docs, width=5, similarity=0.8).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(3, 3), (5, 5), (5, 5), (7, 5), (9, 5)]
+
+
+def test_components_do_not_depend_on_link_direction(spark):
+    def turned(batches):  # made-up links that point another way each time they are computed
+        for batch in batches:
+            a, b = batch["a"].to_numpy().copy(), batch["b"].to_numpy().copy()
+            turn = np.random.default_rng().random(len(a)) < 0.5
+            batch["a"], batch["b"] = np.where(turn, b, a), np.where(turn, a, b)
+            yield batch
+
+    links = spark.range(200).selectExpr("2 * id as a", "2 * id + 1 as b").mapInPandas(turned, "a long, b long")
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert found == {k: k - k % 2 for k in range(400)}
+
+
 def test_classifier_tells_held_out_texts_apart(spark, empty):
     # Invented texts: good ones are varied words, bad ones shout or repeat themselves.
     rng = random.Random(2)
