@@ -1,10 +1,12 @@
 """Licence detection with a positional index of rare template words.
 
 Each licence template is indexed by its rarest words (highest inverse
-document frequency in the scanned texts) and their positions.  Where several
-of these words stand in a document at the same distances as in a template,
-that place is a candidate; it counts once the template's key phrase stands
-there too.
+document frequency in the scanned texts) and their positions.  Where a
+template's key phrase stands in a document and several of these words stand
+around it at about the same distances as in the template, that place is a
+candidate.  It counts if enough of the template's words follow each other
+there in order, whatever stands between them: comment marks, added or missing
+words.
 """
 
 from __future__ import annotations
@@ -49,6 +51,8 @@ TEMPLATES = [
 
 RARE_WORDS = 6
 LEAST_SHARE = 0.6
+#: Words may be out of place by this share of a template's length.
+SHIFT = 1 / 3
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -67,6 +71,19 @@ def phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
     return at[at + len(phrase) <= last]
 
 
+def words_in_order(part: list[int], found: list[int]) -> int:
+    """The length of the longest common subsequence; bit ``i`` of ``open`` falls where it grows at ``part[i]``."""
+    places = defaultdict(int)
+    for i, h in enumerate(part):
+        places[h] |= 1 << i
+    whole = open = (1 << len(part)) - 1
+    for h in found:
+        if h in places:
+            hit = open & places[h]
+            open = ((open + hit) | (open - hit)) & whole
+    return len(part) - open.bit_count()
+
+
 def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[dict[int, int], int]:
     """In how many rows each template word occurs, and the number of rows.
     The result has one entry for each distinct template word at most."""
@@ -109,7 +126,7 @@ class LicenceIndex:
         return cls(dict(postings), templates)
 
     def find(self, words: Words) -> Iterator[tuple[int, str, float]]:
-        """Text number, label and share of the template's words in place, for each accepted place."""
+        """Text number, label and share of the template's words in order, for each accepted place."""
         rare = np.sort(np.fromiter(self.postings, np.uint64, len(self.postings)))
         if not len(words.hashes):
             return
@@ -123,21 +140,18 @@ class LicenceIndex:
         for k, (label, key, body, n_rare) in enumerate(self.templates):
             if not votes[k]:
                 continue
-            begins, n = np.unique(np.concatenate(votes[k]), return_counts=True)
-            begins = begins[n >= max(2, math.ceil(LEAST_SHARE * n_rare))]
-            if not len(begins):
-                continue
-            keys = phrase_places(words, key)
-            for begin in begins.tolist():
-                inside = keys[np.searchsorted(keys, begin) :][:1]
-                if not len(inside) or inside[0] + len(key) > begin + len(body):
-                    continue
-                row = int(np.searchsorted(words.offsets, inside[0], "right")) - 1
-                first, last = max(begin, int(words.offsets[row])), min(begin + len(body), int(words.offsets[row + 1]))
-                same = words.hashes[first:last] == body[first - begin : last - begin]
-                share = float(same.sum()) / len(body)
-                if share >= LEAST_SHARE:
-                    yield row, label, share
+            begins, keys = np.sort(np.concatenate(votes[k])), phrase_places(words, key)
+            before = next(i for i in range(len(body)) if np.array_equal(body[i : i + len(key)], key))
+            after, shift = before + len(key), math.ceil(SHIFT * len(body))
+            near = np.searchsorted(begins, keys - before + shift, "right") - np.searchsorted(begins, keys - before - shift)
+            for at in keys[near >= max(2, math.ceil(LEAST_SHARE * n_rare))].tolist():
+                row = int(np.searchsorted(words.offsets, at, "right")) - 1
+                first = max(at - before - shift, int(words.offsets[row]))
+                last = min(at - before + len(body) + shift, int(words.offsets[row + 1]))
+                same = len(key) + words_in_order(body[:before].tolist(), words.hashes[first:at].tolist())
+                same += words_in_order(body[after:].tolist(), words.hashes[at + len(key) : last].tolist())
+                if same >= LEAST_SHARE * len(body):
+                    yield row, label, same / len(body)
 
 
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,7 +160,7 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     a score.
 
     Words are runs of letters and digits, A-Z in lower case.  The score is the
-    share of a template's words found in place, at its best template; naming a
+    share of a template's words found in order, at its best template; naming a
     licence outright scores 1, and no label 0.  Null texts count as empty.
     """
     frequency, n_rows = document_frequencies(docs, text)

@@ -195,6 +195,21 @@ def test_licence_notices_are_found(docs, empty):
     assert scan_licences(empty).count() == 0
 
 
+def test_licence_notices_with_extra_words_are_found(spark):
+    # Made-up sources: the notices in their usual lines behind a comment word, or with one word added.
+    bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions", "are met:"]
+    mit = ["Permission is hereby granted, free of charge, to any person obtaining a copy", "of this software and associated documentation files (the \"Software\"), to deal",
+           "in the Software without restriction, including without limitation the rights"]
+    rows = []
+    for label, lines, key_words in (("bsd", bsd, 8), ("mit", mit, 4)):
+        rows += [(label, "".join(f"{mark} {line}\n" for line in lines)) for mark in ("dnl", "rem", "c")]
+        own = " ".join(lines).split()
+        rows += [(label, " ".join([*own[:k], "added", *own[k:]])) for k in range(key_words, 18)]
+    rows += [("", "permission is hereby granted to the person in the office to deal with a copy of the letter")]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert {k: r["labels"] for k, r in by_id(scan_licences(docs)).items()} == {k: label for k, (label, _) in enumerate(rows)}
+
+
 def test_near_copies_form_groups(docs, texts, empty):
     def shingles(text):
         own = words((text or "").translate(LOWER))
