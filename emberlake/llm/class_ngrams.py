@@ -2,10 +2,11 @@
 
 Words fall into classes; a token's probability is the probability of its class
 after the class before it, times the word's share of its class.  Exchange
-clustering, which moves one word at a time to the class that makes the corpus
-likeliest, sorts the most frequent words.  Every other word then makes the
-same move by its own neighbours.  Counts come from every text that the model
-may learn from; words seen once stand for all unseen ones.
+clustering moves words to the class that makes the corpus likeliest.  It starts
+from classes of the most frequent words, moved one at a time; then, pass by
+pass, every word seen twice or more moves by the classes of all its neighbours.
+Counts come from every text that the model may learn from; words seen once
+stand for all unseen ones.
 """
 
 from __future__ import annotations
@@ -19,11 +20,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from emberlake.llm.storage import in_blocks, stored
 from emberlake.llm.words import LOWER, Words, small_slices, words_of
 
+#: How many words the first classes are made from.
 CORE_WORDS = 500
+#: How often all words move at most.
+PASSES = 4
 CLASSES = 24
 #: Class 0 holds only the end of a text; the last class the words seen once or never.
 RARE = CLASSES + 1
 KINDS = CLASSES + 2
+#: What is counted around a word: classes before it, classes after it, and itself after itself.
+AROUND = 2 * RARE + 1
 END = np.uint64(0x0123456789ABCDEF)
 
 
@@ -38,14 +44,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def frequent_words(texts: DataFrame) -> np.ndarray:
-    """About the ``CORE_WORDS`` most frequent words: slices of the corpus name
-    their most frequent ones, and the sums of these counts decide."""
+    """The ``CORE_WORDS`` most frequent words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _runs(batches):
             values, n = np.unique(tokens[tokens != END], return_counts=True)
-            top = np.argsort(-n, kind="stable")[: 4 * CORE_WORDS]
-            yield pa.RecordBatch.from_arrays([pa.array(values[top].view(np.int64)), pa.array(n[top])], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["word", "n"])
 
     top = (
         texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -86,6 +90,24 @@ def _weight(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
 
+def _gains(between: np.ndarray, after: np.ndarray, before: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """How much likelier the corpus gets with a word in each of the classes 1 to ``CLASSES``.
+
+    ``between`` counts class pairs without the word, ``after`` and ``before``
+    the classes next to it, ``twice`` the word after itself.  Leading axes are words.
+    """
+    rows, columns = between[..., 1:, :], np.swapaxes(between[..., 1:], -1, -2)
+    own = np.diagonal(between, axis1=-2, axis2=-1)[..., 1:]
+    gain = np.zeros(own.shape)
+    for cells, extra in ((rows, after), (columns, before)):
+        gain += (_weight(cells + extra[..., None, :]) - _weight(cells)).sum(axis=-1)
+        totals = cells.sum(axis=-1)
+        gain -= _weight(totals + (extra.sum(axis=-1) + twice)[..., None]) - _weight(totals)
+    # The cell of a class with itself changes once, by everything at once.
+    after, before, twice = after[..., 1:], before[..., 1:], twice[..., None]
+    return gain + _weight(own + after + before + twice) - _weight(own + after) - _weight(own + before) + _weight(own)
+
+
 def exchange_classes(bigrams: np.ndarray, passes: int = 12) -> np.ndarray:
     """Classes 1 to ``CLASSES`` for the words 1, 2, ... behind ``bigrams``; 0 is the end."""
     size = len(bigrams)
@@ -94,7 +116,6 @@ def exchange_classes(bigrams: np.ndarray, passes: int = 12) -> np.ndarray:
     classes[by_count] = np.arange(size - 1) % CLASSES + 1
     held = np.eye(CLASSES + 1)[classes]
     between = held.T @ bigrams @ held
-    options = np.arange(1, CLASSES + 1)
     for _ in range(passes):
         moved = 0
         for word in by_count:
@@ -104,13 +125,7 @@ def exchange_classes(bigrams: np.ndarray, passes: int = 12) -> np.ndarray:
             between[now] -= after
             between[:, now] -= before
             between[now, now] -= twice
-            rows, columns, own = between[1:], between[:, 1:].T, between[options, options]
-            gain = (_weight(rows + after) - _weight(rows)).sum(axis=1) + (_weight(columns + before) - _weight(columns)).sum(axis=1)
-            # The cell of a class with itself changes once, by everything at once.
-            gain += _weight(own + after[1:] + before[1:] + twice) - _weight(own + after[1:]) - _weight(own + before[1:]) + _weight(own)
-            for totals, extra in ((rows.sum(axis=1), after.sum() + twice), (columns.sum(axis=1), before.sum() + twice)):
-                gain -= _weight(totals + extra) - _weight(totals)
-            best = int(options[np.argmax(gain)])
+            best = int(np.argmax(_gains(between, after, before, twice))) + 1
             moved += best != now
             classes[word] = best
             held[word, best] = 1
@@ -122,23 +137,30 @@ def exchange_classes(bigrams: np.ndarray, passes: int = 12) -> np.ndarray:
     return classes
 
 
-def _votes(tokens: np.ndarray, word: np.ndarray, n_words: int, near: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """For each word the class that its neighbours of known class make likeliest."""
-    out = np.zeros(n_words, np.uint8)
-    before, after = np.append(0, near[:-1]), np.append(near[1:], -1)
-    order = np.argsort(word, kind="stable")
-    for at in range(0, n_words, 1 << 16):
-        part = order[np.searchsorted(word, at, sorter=order) : np.searchsorted(word, at + (1 << 16), sorter=order)]
-        size = min(1 << 16, n_words - at)
-        likely = np.zeros((size, CLASSES + 1))
-        for neighbour, table in ((before, follows), (after, follows.T)):
-            seen = part[neighbour[part] >= 0]
-            n = np.bincount((word[seen] - at) * (CLASSES + 1) + neighbour[seen], minlength=size * (CLASSES + 1))
-            likely += n.reshape(size, -1) @ table
-        out[at : at + size] = likely[:, 1:].argmax(axis=1) + 1
+def likeliest_classes(around: np.ndarray, now: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The best class of each word while all others stay; ``now`` is ``RARE`` for words without a class."""
+    out = np.zeros(len(now), np.uint8)
+    for at in range(0, len(now), 1024):
+        part, own = around[at : at + 1024].astype(float), now[at : at + 1024]
+        before, after, twice = part[:, :RARE], part[:, RARE:-1], part[:, -1]
+        others = np.repeat(between[None], len(own), axis=0)
+        word = np.flatnonzero(own < RARE)
+        others[word, own[word]] -= after[word]
+        others[word, :, own[word]] -= before[word]
+        others[word, own[word], own[word]] -= twice[word]
+        out[at : at + 1024] = _gains(others, after, before, twice).argmax(axis=1) + 1
     return out
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, all lowest bytes first: small numbers then compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
 def score_texts(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of all texts under a model of those where ``may_learn`` holds.
 
@@ -151,11 +173,7 @@ def score_texts(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: s
     rows = docs.select(F.col(key).alias("key"), F.coalesce(may_learn, F.lit(False)).alias("learned"), F.col(text).alias("text"))
     lessons = rows.filter("learned").select("text")
     core = frequent_words(lessons)
-    bigrams = core_bigrams(lessons, core)
-    classes = exchange_classes(bigrams)
-    held = np.eye(CLASSES + 1)[classes]
-    between = held.T @ bigrams @ held + 0.5
-    follows = np.log(between / between.sum(axis=1, keepdims=True))
+    classes = exchange_classes(core_bigrams(lessons, core))
 
     blocks = in_blocks(rows, F.xxhash64("key", "text"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -169,49 +187,100 @@ def score_texts(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: s
         rank[order] = np.arange(len(order))
         return values[order], np.searchsorted(shard[order], np.arange(shards + 1)), rank[place]
 
-    def ask(block: pa.Table) -> pa.Table:
+    def look_around(block: pa.Table, replies: pa.Table | None = None) -> pa.Table:
+        """What stands around each word of a block, by the classes in ``replies`` or else those of the core words."""
         tokens, bounds = _tokens(words_of(block["text"], LOWER))
         values, cuts, word = vocabulary(tokens)
-        learned = np.repeat(block["learned"].to_numpy(), np.diff(bounds))
-        counts = np.bincount(word[learned], minlength=len(values))
-        places = _core_places(tokens, core)
-        near = np.where(places >= 0, classes[places], -1)
-        votes = _votes(tokens[learned], word[learned], len(values), near[learned], follows)
-        fixed = _core_places(values, core)
-        votes[fixed >= 0] = classes[fixed[fixed >= 0]]
-        cut = lambda a: pa.array([a[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
+        if replies is None:
+            places = _core_places(values, core)
+            kinds = np.where(places >= 0, classes[places], RARE).astype(np.uint8)
+        else:
+            kinds = np.frombuffer(b"".join(replies.sort_by("shard")["kinds"].to_pylist()), np.uint8)
+        word = word[np.repeat(block["learned"].to_numpy(), np.diff(bounds))]
+        near, again = kinds[word].astype(np.int64), np.append(False, word[1:] == word[:-1])
+        # Every text starts after an end.
+        before, after = np.append(0, near)[:-1], np.append(near, RARE)[1:]
+        again &= near > 0
+        first, second = ~again & (before < RARE), ~np.append(again, False)[1:] & (after < RARE)
+        cells = np.concatenate([
+            word[first] * AROUND + before[first], word[second] * AROUND + RARE + after[second], word[again] * AROUND + AROUND - 1
+        ])
+        n = np.bincount(cells, minlength=len(values) * AROUND)
+        cells = np.flatnonzero(n)
+        n, widths = n[cells], np.bincount(cells // AROUND, minlength=len(values))
+        ends = np.searchsorted(cells, cuts * AROUND)
+        cut = lambda a, at, pack=np.ndarray.tobytes: pa.array([pack(a[i:j]) for i, j in zip(at[:-1], at[1:])], pa.binary())
         return pa.table({
             "block": pa.array([block["block"][0].as_py()] * shards, pa.int32()), "shard": pa.array(range(shards), pa.int32()),
-            "words": cut(values), "counts": cut(counts.astype(np.int32)), "votes": cut(votes),
+            "words": cut(values, cuts), "counts": cut(np.bincount(word, minlength=len(values)), cuts, _planes), "kinds": cut(kinds, cuts),
+            "widths": cut(widths.astype(np.uint8), cuts), "cells": cut((cells % AROUND).astype(np.uint8), ends), "times": cut(n, ends, _planes),
         })
 
-    def answer(shard: pa.Table) -> pa.Table:
-        """Corpus-wide count and class of every word a block asked about, in its order."""
+    def add_up(shard: pa.Table) -> pa.Table:
+        """One row with corpus-wide sums for each word, and the place in them of every word a block asked about."""
         read = lambda name, kind: np.frombuffer(b"".join(shard[name].to_pylist()), kind)
+        numbers = lambda name: np.concatenate([_from_planes(x) for x in shard[name].to_pylist()])
         values, word = np.unique(read("words", np.uint64), return_inverse=True)
-        counts, votes = read("counts", np.int32).astype(np.int64), read("votes", np.uint8)
-        total = np.zeros(len(values), np.int64)
-        np.add.at(total, word, counts)
-        cast = word * KINDS + votes
-        kinds, where = np.unique(cast, return_inverse=True)
-        support = np.bincount(where, weights=counts) if len(cast) else np.zeros(0)
-        order = np.lexsort((-kinds, support, kinds // KINDS))  # the last of each word has most support
-        kind = np.zeros(len(values), np.uint8)
-        kind[kinds[order] // KINDS] = kinds[order] % KINDS
-        kind[(total < 2) & (values != END)] = RARE
-        sums = np.stack([np.bincount(kind, weights=total, minlength=KINDS), np.bincount(kind[total > 0], minlength=KINDS)])
-        cuts = np.append(0, np.cumsum([len(w) // 8 for w in shard["words"].to_pylist()]))
-        cut = lambda a: pa.array([a[word[i:j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
+        total = np.bincount(word, weights=numbers("counts"), minlength=len(values)).astype(np.int64)
+        now = np.zeros(len(values), np.uint8)
+        now[word] = read("kinds", np.uint8)
+        cells = np.repeat(word, read("widths", np.uint8)) * AROUND + read("cells", np.uint8)
+        around = np.bincount(cells, weights=numbers("times"), minlength=len(values) * AROUND).reshape(-1, AROUND)
+        between = around[:, :RARE].T @ np.eye(KINDS)[now][:, :RARE]
+        between += np.diag(np.bincount(now, weights=around[:, -1], minlength=KINDS)[:RARE])
         return pa.table({
-            "block": shard["block"], "shard": shard["shard"], "counts": cut(total), "kinds": cut(kind),
-            "sums": pa.array([sums.ravel().tolist()] + [None] * (shard.num_rows - 1), pa.list_(pa.float64())),
+            "shard": shard["shard"][:1], "blocks": pa.array([shard["block"].to_pylist()], pa.list_(pa.int32())),
+            "sizes": pa.array([[len(w) // 8 for w in shard["words"].to_pylist()]], pa.list_(pa.int32())),
+            "word": pa.array([_planes(word)], pa.binary()), "total": pa.array([total.tobytes()], pa.binary()),
+            "now": pa.array([now.tobytes()], pa.binary()), "around": pa.array([_planes(around.ravel())], pa.binary()),
+            "pairs": pa.array([between.ravel().tolist()], pa.list_(pa.float64())),
         })
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "block int, shard int, words binary, counts binary, votes binary")
-    answers = stored(
-        asked.groupBy("shard").applyInArrow(answer, "block int, shard int, counts binary, kinds binary, sums array<double>"),
-        "word-answers",
-    )
+    def move_words(sums: DataFrame, between: np.ndarray) -> DataFrame:
+        """Corpus-wide count and new class of every word a block asked about, in its order."""
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
+                word, total = _from_planes(row["word"]), np.frombuffer(row["total"], np.int64)
+                now, around = np.frombuffer(row["now"], np.uint8), _from_planes(row["around"]).reshape(-1, AROUND)
+                kind = np.where(now == 0, 0, RARE).astype(np.uint8)
+                moving = (now > 0) & (total > 1)
+                kind[moving] = likeliest_classes(around[moving], now[moving], between)
+                in_kind = [np.bincount(kind, weights=total, minlength=KINDS), np.bincount(kind[total > 0], minlength=KINDS)]
+                cuts = np.append(0, np.cumsum(row["sizes"]))
+                cut = lambda a: pa.array([a[word[i:j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
+                n = len(row["blocks"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["blocks"], pa.int32()), pa.array([row["shard"]] * n, pa.int32()), cut(total), cut(kind),
+                     pa.array([np.concatenate(in_kind).tolist()] + [None] * (n - 1), pa.list_(pa.float64()))],
+                    ["block", "shard", "counts", "kinds", "sums"],
+                )
+
+        return sums.mapInArrow(move, "block int, shard int, counts binary, kinds binary, sums array<double>")
+
+    seen = "block int, shard int, words binary, counts binary, kinds binary, widths binary, cells binary, times binary"
+    answers, previous, best = None, None, -np.inf
+    for _ in range(PASSES):
+        if answers is None:
+            around = blocks.groupBy("block").applyInArrow(lambda block: look_around(block), seen)
+        else:
+            replies = answers.select("block", "shard", "kinds").groupBy("block")
+            around = blocks.groupBy("block").cogroup(replies).applyInArrow(look_around, seen)
+        sums = stored(around.groupBy("shard").applyInArrow(
+            add_up, "shard int, blocks array<int>, sizes array<int>, word binary, total binary, now binary, around binary, pairs array<double>"
+        ), "word-neighbours")
+        between = np.zeros(RARE * RARE)
+        for row in sums.select(F.posexplode("pairs").alias("k", "n")).groupBy("k").agg(F.sum("n").alias("n")).collect():
+            between[row["k"]] = row["n"]
+        between = between.reshape(RARE, RARE)
+        if answers is not None:
+            likely = _weight(between).sum() - _weight(between.sum(axis=0)).sum() - _weight(between.sum(axis=1)).sum()
+            if likely <= best:  # words that moved at once got in each other's way
+                answers = previous
+                break
+            best = likely
+        previous, answers = answers, move_words(sums, between)
+    answers = stored(answers, "word-answers")
     summed = answers.filter("sums is not null").select(F.posexplode("sums").alias("k", "n")).groupBy("k").agg(F.sum("n").alias("n"))
     sums = np.zeros(2 * KINDS)
     for row in summed.collect():

@@ -127,6 +127,21 @@ def test_language_model_base_counts_and_gain(docs, texts, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_word_classes_do_not_depend_on_partitions(spark):
+    # Made-up texts over more words than the first classes are made from.
+    rng = random.Random(6)
+    rows = [(k, " ".join(f"{'ab'[i % 2]}{int(1500 * rng.random() ** 2)}" for i in range(100))) for k in range(200)]
+    docs, scores = spark.createDataFrame(rows, "doc_id long, text string"), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in (2, 5):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            scores.append([r["score"] for r in score_texts(docs, F.lit(True)).orderBy("doc_id").collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_mix_meets_targets(spark, docs, empty):
     rows = [(k, "ab"[k % 10 == 0], 1 + k % 7) for k in range(5000)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
