@@ -27,11 +27,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows without an id have no place in that order and stay; of rows equal in
-    id and text one stays.
+    Rows that share an id are told apart by their texts.  Rows without an id
+    come last in that order; of rows equal in id and text one stays.
     """
-    copies = near_duplicates(docs, width=5, similarity=0.8).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    row = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    found = near_duplicates(docs.select(row.alias("row"), "text"), width=5, similarity=0.8, key="row")
+    copies = found.filter("not kept").select("row.id", "row.text_hash").distinct()
+    is_copy = docs["doc_id"].eqNullSafe(copies["id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    return docs.join(copies, is_copy, "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from emberlake.llm.byte_bpe import ByteBpe, encode_documents, token_digests
 from emberlake.llm.class_ngrams import score_texts
 from emberlake.llm.components import connected_components
@@ -251,6 +252,15 @@ def test_near_copies_of_a_repeated_key(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(3, 3), (5, 5), (5, 5), (7, 5), (9, 5)]
 
 
+def test_dropping_a_copy_keeps_other_texts_of_its_id(spark):
+    rng = random.Random(9)
+    first, second, third = (" ".join(str(rng.random()) for _ in range(100)) for _ in range(3))
+    rows = [(3, first), (5, first + " end"), (5, second), (5, second), (None, second + " end"), (None, third), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(3, first), (5, second), (None, third), (6, None)], key=str)
+
+
 def test_components_do_not_depend_on_link_direction(spark):
     def turned(batches):  # made-up links that point another way each time they are computed
         for batch in batches:
