@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberlake.llm.byte_bpe import token_digests
 from emberlake.llm.class_ngrams import score_texts
+from emberlake.llm.collocations import collocations
 from emberlake.llm.hash_ring import shard_rows
+from emberlake.llm.inner_products import largest_products
 from emberlake.llm.licence_scan import scan_licences
 from emberlake.llm.near_duplicates import near_duplicates
 from emberlake.llm.quality_classifier import score_quality
@@ -16,10 +18,13 @@ from emberlake.llm.quality_rules import apply_quality_rules
 from emberlake.llm.source_mixing import mix_sources, rotating_weights, source_targets, word_count
 from emberlake.llm.storage import stored
 from emberlake.llm.substring_dedup import remove_repeats
+from emberlake.llm.token_alignment import align_tokens
 from emberlake.llm.vector_search import nearest_neighbours
 
 GOOD_SCORE = 0.7
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,6 +80,29 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors.filter("vec_id % 20 = 0"), vectors)
 
 
+def rank_whole_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 largest inner products of every embedding whose id is divisible by 50, in steps of 1/256.
+
+    Embeddings that hold a null, an infinity or a NaN take no part.
+    """
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.when(finite, whole).alias("vector"))
+    return largest_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def align_tokenizations(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between the byte-level and the SentencePiece tokens of all documents."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return align_tokens(
+        _table(spark, folder, "documents"), os.path.join(tokenizers, BYTE_LEVEL_FILE), os.path.join(tokenizers, PIECE_FILE))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of 2 to 4 words in each language of the documents."""
+    return collocations(_table(spark, folder, "documents"))
+
+
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of all documents; a quarter of the labels is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -42,6 +42,10 @@ LOWER = _alphabet(_SPACES, lower=True)
 ALNUM = _alphabet([b for b in range(128) if not (48 <= b <= 57 or 97 <= b <= 122)], lower=True)
 
 
+#: Words within pieces of a sentence: punctuation and line ends separate too.
+PIECES = _alphabet([*_SPACES, *b".,;:!?"], lower=True)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -159,6 +163,12 @@ def whole_windows(words: Words, width: int) -> np.ndarray:
     return np.flatnonzero(left >= width)
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as many as its length says."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
 def small_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice has about ``most_bytes`` of text at most, or one row."""
     _, bounds = text_bytes(batch.column(column))
