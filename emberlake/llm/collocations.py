@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from emberlake.llm.storage import stored
 from emberlake.llm.words import PIECES, mix, small_slices, spread, words_of
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 12 << 20
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,8 +49,8 @@ def cut_slice(langs: list[str], texts: pa.Array) -> pa.RecordBatch:
     rank[order] = np.arange(len(order))
     keys, first = keys[order], first[order]
 
-    marks = np.append(0, np.cumsum(PIECES.gap[words.data] & (words.data != 32) & (words.data != 9)))
-    ends_piece = marks[words.ends[:-1]] != marks[words.starts[1:]]
+    marks = np.flatnonzero(PIECES.gap[words.data] & (words.data != 32) & (words.data != 9))
+    ends_piece = np.searchsorted(marks, words.ends[:-1]) != np.searchsorted(marks, words.starts[1:])
     ends_piece |= np.diff(words.rows()) > 0
     tokens = np.insert(rank[number] + 1, np.flatnonzero(ends_piece) + 1, 0)
     sizes = (words.ends - words.starts)[first]

@@ -23,7 +23,7 @@ from emberlake.llm.vector_search import nearest_neighbours
 
 GOOD_SCORE = 0.7
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+ENGLISH_RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
 
 
@@ -95,7 +95,7 @@ def align_tokenizations(spark: SparkSession, folder: str) -> DataFrame:
     """Groups and links between the byte-level and the SentencePiece tokens of all documents."""
     tokenizers = os.environ["TOKENIZER_DIR"]
     return align_tokens(
-        _table(spark, folder, "documents"), os.path.join(tokenizers, BYTE_LEVEL_FILE), os.path.join(tokenizers, PIECE_FILE))
+        _table(spark, folder, "documents"), os.path.join(tokenizers, ENGLISH_RANK_FILE), os.path.join(tokenizers, PIECE_FILE))
 
 
 def find_collocations(spark: SparkSession, folder: str) -> DataFrame:

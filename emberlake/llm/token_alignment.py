@@ -14,9 +14,8 @@ is tokenized and aligned once.
 
 from __future__ import annotations
 
+import base64
 import hashlib
-import json
-import os
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -25,26 +24,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
+from emberlake.llm.byte_bpe import SPLIT_PATTERN
 from emberlake.llm.storage import stored
 from emberlake.llm.words import small_slices, spread, text_bytes
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 12 << 20
+#: How many words are tokenized at once.
+ENCODED_WORDS = 1 << 15
+#: How much text is looked at at once; all of a slice's texts share their distinct words.
+PART_BYTES = 2 << 20
 #: How many words' groups are written out at once.
 DIGEST_WORDS = 1 << 20
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary: visible
-    Latin-1 characters stand for themselves, the others for 256, 257, ..."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 def _table(entries: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ids in a row, and where each id's begin."""
     return np.frombuffer(b"".join(entries), np.uint8), np.cumsum([0, *map(len, entries)])
@@ -53,19 +49,25 @@ def _table(entries: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class TokenizerPair:
     """A byte-level BPE tokenizer (A) and a SentencePiece model (B) that puts a space before a text."""
 
-    def __init__(self, byte_level: bytes, pieces: bytes):
-        self._a = tokenizers.Tokenizer.from_str(byte_level.decode())
-        self._a.encode_special_tokens = True
+    def __init__(self, rank_data: bytes, pieces: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_data.splitlines())}
+        self._a = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters, names = _byte_letters(), {k: v for v, k in json.loads(byte_level)["model"]["vocab"].items()}
-        self.a_bytes = _table([bytes(letters[c] for c in names.get(k, "")) for k in range(max(names) + 1)])
+        entries = {rank: token for token, rank in ranks.items()}
+        self.a_bytes = _table([entries.get(k, b"") for k in range(max(entries) + 1)])
         piece = lambda k: bytes([int(self._b.id_to_piece(k)[1:-1], 16)]) if self._b.is_byte(k) else self._b.id_to_piece(k).replace("▁", " ").encode()
         self.b_bytes = _table([piece(k) for k in range(len(self._b))])
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both tokenizers for texts that start with a space, which B adds itself."""
-        a = [e.ids for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
-        return a, self._b.encode([t[1:] for t in texts], num_threads=1)
+    def encode(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids that A and then B give to words that start with a space, which
+        B adds itself: all ids in a row, and their number per word."""
+        found = [], []
+        for at in range(0, len(words), ENCODED_WORDS):
+            part = words[at : at + ENCODED_WORDS].cast(pa.string()).to_pylist()
+            found[0].append(_flat([self._a.encode_ordinary(w) for w in part]))
+            found[1].append(_flat(self._b.encode([w[1:] for w in part], num_threads=1)))
+        for parts in found:
+            yield tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*parts) if parts else ([], [])))
 
 
 def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -123,7 +125,7 @@ class AlignedWords:
     def __init__(self, pair: TokenizerPair, words: pa.Array):
         data, bounds = text_bytes(words)
         sizes = np.diff(bounds)
-        (a, n_a), (b, n_b) = map(_flat, pair.encode(words.cast(pa.string()).to_pylist()))
+        (a, n_a), (b, n_b) = pair.encode(words)
         a_lengths, right = _same_bytes(a, n_a, pair.a_bytes, data, sizes)
         b_lengths, also = _same_bytes(b, n_b, pair.b_bytes, data, sizes)
         self.right = right & also
@@ -170,57 +172,74 @@ def _of_words(per_word: np.ndarray, word: np.ndarray, bounds: np.ndarray) -> np.
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def align_slice(pair: TokenizerPair, keys: pa.Array, texts: pa.Array, kind: pa.DataType) -> pa.RecordBatch:
-    """One row for a slice of texts: its texts' counts and digests, its distinct
+class CutTexts:
+    """Some texts of a slice, each behind a space and cut into words; empty ones are left out."""
+
+    def __init__(self, texts: pa.Array):
+        data, bounds = text_bytes(texts)
+        self.rows = np.flatnonzero(np.diff(bounds))
+        data = np.insert(data, bounds[self.rows], 32)
+        bounds = np.append(0, np.cumsum(np.diff(bounds)[self.rows] + 1))
+        cuts = word_cuts(data, bounds) if len(data) else np.zeros(0, np.int64)
+        offsets = pa.array(np.append(cuts, len(data)), pa.int64())
+        self.words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts), [None, offsets.buffers()[1], pa.py_buffer(data)])
+        self.at = np.searchsorted(cuts, bounds)
+
+    def align(self, found: AlignedWords, word: np.ndarray, counts: dict, digests: np.ndarray, lines: np.ndarray) -> tuple:
+        """Fill in the texts' counts and digests; returns their links as (text, link, times)."""
+        wrong = _of_words(~found.right, word, self.at) > 0  # texts that a tokenizer does not give back have no tokens
+        at = np.append(0, np.cumsum(np.diff(self.at) * ~wrong))
+        word = word[np.repeat(~wrong, np.diff(self.at))]
+        for c in COLUMNS:
+            counts[c][self.rows] = _of_words(getattr(found, c), word, at)
+        for row, first, last in zip(self.rows, at, at[1:]):
+            if last > first:
+                digest = hashlib.sha256()
+                for k in range(first, last - 1, DIGEST_WORDS):
+                    digest.update(b"".join(lines[word[k : min(k + DIGEST_WORDS, last - 1)]].tolist()))
+                digest.update(lines[word[last - 1]][:-1])  # no mark behind the last group
+                digests[row] = digest.hexdigest()
+
+        # Each word of a text once, then its links.
+        n_words, n_links = max(len(found.n_pairs), 1), max(len(found.pairs), 1)
+        held, often = np.unique(np.repeat(self.rows, np.diff(at)) * n_words + word, return_counts=True)
+        row, own = np.divmod(held, n_words)
+        n = found.n_pairs[own]
+        link = spread((np.cumsum(found.n_pairs) - found.n_pairs)[own], n)
+        cell = np.repeat(row, n) * n_links + found.pair[link]
+        order = np.argsort(cell)
+        cell, times = cell[order], (np.repeat(often, n) * found.times[link])[order]
+        firsts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[: len(cell)])
+        row, link = np.divmod(cell[firsts], n_links)
+        return row.astype(np.int32), link.astype(np.int32), np.add.reduceat(times, firsts) if len(firsts) else times
+
+
+def align_slice(pair: TokenizerPair, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for a slice of (key, text): its texts' counts and digests, its distinct
     links with the number of texts that hold each, and which links each text has."""
-    data, bounds = text_bytes(texts)
-    filled = np.flatnonzero(np.diff(bounds))
-    data = np.insert(data, bounds[filled], 32)
-    bounds = np.append(0, np.cumsum(np.diff(bounds)[filled] + 1))
-    cuts = word_cuts(data, bounds) if len(filled) else np.zeros(0, np.int64)
-    offsets = pa.array(np.append(cuts, len(data)), pa.int64())
-    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts), [None, offsets.buffers()[1], pa.py_buffer(data)])
-    words = words.dictionary_encode()
-    word, at = words.indices.to_numpy().astype(np.int64), np.searchsorted(cuts, bounds)
+    parts = [CutTexts(part.column(1)) for part in small_slices(batch, 1, PART_BYTES)]
+    words = pa.concat_arrays([pa.array([], pa.large_binary()), *(p.words for p in parts)]).dictionary_encode()
     found = AlignedWords(pair, words.dictionary)
-
-    wrong = _of_words(~found.right, word, at) > 0  # texts that a tokenizer does not give back have no tokens
-    word, at = word[np.repeat(~wrong, np.diff(at))], np.append(0, np.cumsum(np.diff(at) * ~wrong))
-    text_counts = {c: np.zeros(len(keys), np.int64) for c in COLUMNS}
-    for c in COLUMNS:
-        text_counts[c][filled] = _of_words(getattr(found, c), word, at)
-    digests = np.full(len(keys), "", object)
+    word = np.split(words.indices.to_numpy(), np.cumsum([len(p.words) for p in parts]))
     lines = np.array([*found.lines.cast(pa.binary()).to_pylist(), None], object)[:-1]
-    for row, first, last in zip(filled, at, at[1:]):
-        if last > first:
-            digest = hashlib.sha256()
-            for k in range(first, last - 1, DIGEST_WORDS):
-                digest.update(b"".join(lines[word[k : min(k + DIGEST_WORDS, last - 1)]].tolist()))
-            digest.update(lines[word[last - 1]][:-1])  # no mark behind the last group
-            digests[row] = digest.hexdigest()
-
-    # (text, word) once, then its links.
-    held = np.unique(np.repeat(np.arange(len(filled)), np.diff(at)) * max(len(found.n_pairs), 1) + word, return_counts=True)
-    (row, own), often = np.divmod(held[0], max(len(found.n_pairs), 1)), held[1]
-    n = found.n_pairs[own]
-    link = spread((np.cumsum(found.n_pairs) - found.n_pairs)[own], n)
-    cell = np.repeat(row, n) * max(len(found.pairs), 1) + found.pair[link]
-    order = np.argsort(cell)
-    cell, times = cell[order], (np.repeat(often, n) * found.times[link])[order]
-    firsts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[: len(cell)])
-    times = np.add.reduceat(times, firsts) if len(firsts) else times
-    row, link = np.divmod(cell[firsts], max(len(found.pairs), 1))
+    counts = {c: np.zeros(batch.num_rows, np.int64) for c in COLUMNS}
+    digests, links, before = np.full(batch.num_rows, "", object), [], 0
+    for part, own, rows in zip(parts, word, small_slices(batch, 1, PART_BYTES)):
+        here = slice(before, before + rows.num_rows)
+        row, link, times = part.align(found, own, {c: v[here] for c, v in counts.items()}, digests[here], lines)
+        links.append((row + np.int32(before), link, times))
+        before = here.stop
+    rows, link, times = map(np.concatenate, zip(*links))
     return pa.RecordBatch.from_arrays(
-        [pa.array([uuid.uuid4().int >> 65]), pa.array([keys.to_pylist()], pa.list_(kind)),
-         *(pa.array([v], pa.list_(pa.int64())) for v in text_counts.values()), pa.array([digests.tolist()], pa.list_(pa.string())),
+        [pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0)),
+         *(pa.array([v], pa.list_(pa.int64())) for v in counts.values()), pa.array([digests.tolist()], pa.list_(pa.string())),
          pa.array([found.pairs]), pa.array([np.bincount(link, minlength=len(found.pairs))]),
-         *(pa.array([x.tobytes()], pa.binary()) for x in (
-             filled[row].astype(np.int32), link.astype(np.int32), times.astype(np.int64)))],
+         *(pa.array([x.tobytes()], pa.binary()) for x in (rows, link, times))],
         ["slice", "keys", *COLUMNS, "groups_sha256", "pairs", "held", "rows", "links", "times"],
     )
 
 
-def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, rank_path: str, piece_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Align two tokenizations of every text of ``docs``.
 
     Both tokenizers see the text behind one space.  Returns per row the key,
@@ -234,17 +253,16 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, key: st
     """
     context = docs.sparkSession.sparkContext
     files = []
-    for path in (byte_level_path, piece_path):
+    for path in (rank_path, piece_path):
         with open(path, "rb") as f:
             files.append(f.read())
     files = context.broadcast(files)
     key_type = docs.schema[key].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         pair = TokenizerPair(*files.value)
         for batch in (part for whole in batches for part in small_slices(whole, 1, SLICE_BYTES)):
-            yield align_slice(pair, batch.column(0), batch.column(1), batch.schema.field(0).type)
+            yield align_slice(pair, batch)
 
     counts = ", ".join(f"{c} array<long>" for c in COLUMNS)
     slices = stored(docs.select(key, text).mapInArrow(

@@ -6,10 +6,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+import tokenizers
 
 from emberlake.llm.token_alignment import TokenizerPair, align_tokens
 
-PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
 SCHEMA = "doc_id long, text string, n_a string"
 
 
@@ -18,12 +19,20 @@ def pair():
     return TokenizerPair(*(open(path, "rb").read() for path in PATHS))
 
 
-def plain_groups(pair, text):
+@pytest.fixture(scope="module")
+def byte_level():
+    """The same byte-level vocabulary in another library."""
+    found = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found.encode_special_tokens = True
+    return found
+
+
+def plain_groups(pair, byte_level, text):
     """The ids of both tokenizers between places where tokens of both end."""
     if not text:
         return []
     pieces = lambda ids, table: [table[0][table[1][i] : table[1][i + 1]].tobytes() for i in ids]
-    a = pair._a.encode(" " + text, add_special_tokens=False).ids
+    a = byte_level.encode(" " + text, add_special_tokens=False).ids
     b = pair._b.encode(text)
     a_bytes, b_bytes = pieces(a, pair.a_bytes), pieces(b, pair.b_bytes)
     if {b"".join(a_bytes), b"".join(b_bytes)} != {(" " + text).encode()}:
@@ -42,7 +51,7 @@ def plain_groups(pair, text):
     return groups
 
 
-def test_alignment_matches_a_plain_walk(spark, pair):
+def test_alignment_matches_a_plain_walk(spark, pair, byte_level):
     rng = random.Random(1)
     # Made-up texts of parts on which the tokenizers differ; some hold strings of special tokens.
     parts = ["a", "the", "ing", "onouhahe", " ", " ", "  ", "\n", "\t", "é", "ß", "中", "文", "😀", "▁", "<|endoftext|>", "<s>",
@@ -50,7 +59,7 @@ def test_alignment_matches_a_plain_walk(spark, pair):
     texts = [None, "", " ", "a", "a ", "x" * 5000, "same text", "same text"]
     texts += ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(300)]
     texts.append(" ".join(t for t in texts[8:] if "▁" not in t) * 3)
-    groups = [plain_groups(pair, t) for t in texts]
+    groups = [plain_groups(pair, byte_level, t) for t in texts]
     holds = Counter(link for g in groups for link in {(a, b) for own, other in g for a in own for b in other})
     most = defaultdict(int)
     for (a, _), n in holds.items():
