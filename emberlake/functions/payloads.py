@@ -121,6 +121,23 @@ def schema_kind(schema: Column) -> Column:
     )
 
 
+def typed_field(name: str, sub: Column, kind: Column) -> Column:
+    """The record field ``name`` from a VARIANT value and its JSON kind."""
+    if name in TEXT_FIELDS:
+        return F.when(kind == "string", F.variant_get(sub, "$", "string"))
+    num = F.when(kind == "number", F.try_variant_get(sub, "$", "double"))
+    return typed_number(name, num)
+
+
+def typed_number(name: str, num: Column) -> Column:
+    """The numeric record field ``name`` from a double: NULL for NaN, integers truncated toward zero."""
+    num = F.when(~F.isnan(num), num)
+    if name in INT_FIELDS:
+        # Casting a double to INT truncates toward zero.
+        return F.when((num > INT_MIN - 1.0) & (num < INT_MAX + 1.0), num.cast("int"))
+    return num
+
+
 def with_record_fields(df: DataFrame, value: str = "json", prefix: str = "") -> DataFrame:
     """Add the 13 typed record fields read by key from a JSON object VARIANT.
 
@@ -136,17 +153,7 @@ def with_record_fields(df: DataFrame, value: str = "json", prefix: str = "") ->
     kinds = evaluate_once(subs.select("*", *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in keys]))
     cols = []
     for name in RECORD_COLUMNS:
-        sub, kind = F.col(f"_v_{name}"), schema_kind(F.col(f"_k_{name}"))
-        if name in TEXT_FIELDS:
-            col = F.when(kind == "string", F.variant_get(sub, "$", "string"))
-        else:
-            num = F.when(kind == "number", F.try_variant_get(sub, "$", "double"))
-            num = F.when(~F.isnan(num), num)
-            if name in INT_FIELDS:
-                # Casting a double to INT truncates toward zero.
-                col = F.when((num > INT_MIN - 1.0) & (num < INT_MAX + 1.0), num.cast("int"))
-            else:
-                col = num
+        col = typed_field(name, F.col(f"_v_{name}"), schema_kind(F.col(f"_k_{name}")))
         cols.append(col.alias(prefix + name))
     drop = [f"_v_{n}" for n in keys] + [f"_k_{n}" for n in keys]
     return kinds.select(*[c for c in kinds.columns if c not in drop], *cols)

@@ -384,3 +384,19 @@ def sample_by_make(records: DataFrame, fraction: float = 0.01, seed: int = 42) -
     """
     draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     return records.where(F.shiftrightunsigned(draw, 11) < F.lit(int(fraction * (1 << 53))))
+
+
+def zone_report(records: DataFrame, key: str) -> DataFrame:
+    """Every measure of the two published reports, for the groups of any record field.
+
+    One row per value of ``key`` as text in ``grupo`` (NULL its own group) with
+    its number of records, mean and extreme emissions and mean consumptions,
+    engine size and cylinders.
+    """
+    mean = lambda field, name: F.avg(field).alias(f"{name}_promedio")
+    return records.groupBy(F.col(key).cast("string").alias("grupo")).agg(
+        F.count(F.lit(1)).alias("total"),
+        mean("emisiones_co2", "emisiones"), mean("consumo_combinado", "consumo"),
+        F.min("emisiones_co2").alias("emisiones_minimas"), F.max("emisiones_co2").alias("emisiones_maximas"),
+        *(mean(c, c) for c in ("tamano_motor", "consumo_ciudad", "consumo_carretera", "cilindros")),
+    )

@@ -18,6 +18,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from emberlake.functions.payloads import ERROR_REASONS
 from emberlake.operators import reports as R
 from emberlake.operators import delivery as D
 from emberlake.plans.lake_reports import conform_lake
@@ -260,32 +261,28 @@ def reprocess_dates(spark: SparkSession, messages: DataFrame, raw_dir: str, erro
     """Re-deliver the messages whose processing date lies in first..last and
     replace exactly those partitions of the raw zone and the error table.
 
-    Dynamic partition overwrite replaces only the partitions the job writes;
-    every other date keeps its files.  Partitions in the range that no longer
-    get a row are overwritten with an empty result.
+    Each date is one overwrite of its own folder, so every other date keeps its
+    files, and a date that no longer gets a row ends empty.
     """
     start = datetime.fromisoformat(first).replace(tzinfo=timezone.utc)
     stop = datetime.fromisoformat(last).replace(tzinfo=timezone.utc) + timedelta(days=1)
-    d = D.deliver(messages.where((F.col("arrival_ts") >= F.lit(start)) & (F.col("arrival_ts") < F.lit(stop))))
-    d = d.persist()
+    delivered = D.deliver(messages.where((F.col("arrival_ts") >= F.lit(start)) & (F.col("arrival_ts") < F.lit(stop))))
+    delivered, delivery = delivered.persist(), F.lit(f"again-{uuid.uuid4()}")
+    dates = [str((start + timedelta(days=k)).date()) for k in range((stop - start).days)]
+
+    def replace(rows: DataFrame, folder: str, source: str) -> None:
+        for date in dates:
+            of_date = rows.where(F.col("processing_date") == date).drop("processing_date").withColumn("delivery", delivery)
+            of_date.write.mode("overwrite").partitionBy("delivery").format(source).save(os.path.join(folder, f"processing_date={date}"))
+
     try:
-        D.raw_lines(d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "processing_date"
-        ).text(raw_dir)
-        D.delivery_errors(d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "error_type", "processing_date"
-        ).parquet(errors_dir)
-        # At most one row for each date and outcome.
-        found = {tuple(r) for r in d.select("error_type", "processing_date").distinct().collect()}
-        fs = HadoopFS(spark)
-        for outcome, folder in [(None, raw_dir)] + [(f.rsplit("=", 1)[1], f) for f in fs.list_dirs(errors_dir) if "error_type=" in f]:
-            empty = (D.raw_lines(d) if outcome is None else D.delivery_errors(d)).drop("error_type", "processing_date").limit(0)
-            for part in fs.list_dirs(folder):
-                date = part.rstrip("/").rsplit("=", 1)[1] if "processing_date=" in part else ""
-                if first <= date <= last and (outcome, date) not in found:
-                    empty.write.mode("overwrite").format("text" if outcome is None else "parquet").save(part)
+        replace(D.raw_lines(delivered), raw_dir, "text")
+        failed = D.delivery_errors(delivered)
+        for error_type in ERROR_REASONS:
+            folder = os.path.join(errors_dir, f"error_type={error_type}")
+            replace(failed.where(F.col("error_type") == error_type).drop("error_type"), folder, "parquet")
     finally:
-        d.unpersist()
+        delivered.unpersist()
 
 
 def reprocess_lake_dates(spark: SparkSession, root: str, first: str = "2026-11-01", last: str = "2026-11-07") -> DataFrame:
@@ -327,7 +324,7 @@ def run_lake_end_to_end(spark: SparkSession, root: str, database: str = DATABASE
     K.register_parquet_children(spark, p["processed"], database)
     K.register_table(spark, f"{database}.rejects", p["rejects"], "parquet")
     HadoopFS(spark).mkdirs(p["errors"])  # a run without errors has written none
-    K.register_table(spark, f"{database}.errors", p["errors"], "parquet", K.ERROR_SCHEMA, ["error_type", "processing_date"])
+    K.register_table(spark, f"{database}.errors", p["errors"], "parquet", K.ERROR_SCHEMA, ["error_type", "processing_date", "delivery"])
     tables = [("rejects", f"{database}.rejects"), ("vehicle_fuel_data", lake), ("errors", f"{database}.errors")]
     tables += [("by_make", f"{database}.by_make"), ("by_vehicle_class", f"{database}.by_vehicle_class")]
     out = None

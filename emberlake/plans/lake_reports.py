@@ -8,10 +8,11 @@ check the DataFrame code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from emberlake.functions.payloads import typed_field, typed_number, variant_kind, with_record_fields
 from emberlake.operators import reports as R
-from emberlake.schema import JSON_KEYS, RECORD_FIELDS
+from emberlake.schema import JSON_KEYS, RECORD_COLUMNS, RECORD_FIELDS, WHOLE_RECORD
 from emberlake.sources.tables import lake_records
 
 
@@ -21,8 +22,13 @@ def conform_lake(df: DataFrame) -> DataFrame:
     Integers become INT (NULL outside the INT range), text and floats are
     kept, columns come in record order followed by ``processing_date``.  A
     zone discovered from stream messages names two columns by their message
-    keys (with ñ); those are mapped to the record names.
+    keys (with ñ); those are mapped to the record names.  Values of a column
+    that mixes kinds count as delivery types them: a text field takes text
+    only, a numeric field numbers only.
     """
+    if WHOLE_RECORD in df.columns:
+        return with_record_fields(df, WHOLE_RECORD).select(
+            *RECORD_COLUMNS, F.col("processing_date").cast("string").alias("processing_date"))
     for name, key in JSON_KEYS.items():
         if name not in df.columns and key in df.columns:
             df = df.withColumnRenamed(key, name)
@@ -32,10 +38,14 @@ def conform_lake(df: DataFrame) -> DataFrame:
     cols = []
     for name, typ in RECORD_FIELDS:
         c = F.col(name)
-        if typ.simpleString() == "int":
+        if isinstance(df.schema[name].dataType, T.VariantType):
+            c = typed_field(name, c, variant_kind(c))
+        elif typ.simpleString() == "int" and isinstance(df.schema[name].dataType, T.DoubleType):
+            c = typed_number(name, c)
+        elif typ.simpleString() == "int":
             c = F.when(c.between(-(2**31), 2**31 - 1), c.cast("int"))
         elif typ.simpleString() == "double":
-            c = c.cast("double")
+            c = typed_number(name, c.cast("double"))
         else:
             c = c.cast("string")
         cols.append(c.alias(name))

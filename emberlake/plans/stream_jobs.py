@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import os
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberlake.functions.payloads import utc_date
-from emberlake.operators import delivery as D
+from emberlake.operators import reports as R
+from emberlake.plans.lake_reports import conform_lake
+from emberlake.schema import DATABASE
 from emberlake.session import work_dir
-from emberlake.sources.tables import stream_records
+from emberlake.sources import catalog as K
 from emberlake.streaming import delivery as SD
 from emberlake.streaming import stateful as S
 
@@ -40,10 +43,32 @@ def deliver_to_lake(spark: SparkSession, messages: DataFrame, work: str, **kw) -
 
 def deliver_stream_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """Deliver the stream into a raw zone and an error table, and return the
-    typed records it landed.  Raw-zone lines hold only the message, so the
-    record ids come from the same transform over the stream's table."""
-    deliver_to_lake(spark, topic_stream(spark, root), work_dir(spark, "delivery-lake"))
-    return D.landed_records(D.deliver(stream_records(spark, root)))
+    typed records of what landed.  Raw-zone lines hold only the message, so
+    delivery keeps the records with their ids beside it."""
+    work = work_dir(spark, "delivery-lake")
+    records = os.path.join(work, "records")
+    deliver_to_lake(spark, topic_stream(spark, root), work, records_dir=records)
+    return SD.read_records(spark, records)
+
+
+def report_delivered_zone(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
+    """Deliver the stream, register the raw zone it lands, and report on that
+    table by make, vehicle class and model year.
+
+    Each report is written as its own Parquet table, replacing an earlier run.
+    Returns all of them, one row per ``report`` and group (``grupo``).
+    """
+    work = work_dir(spark, "delivered-zone")
+    paths = deliver_to_lake(spark, topic_stream(spark, root), work)
+    zone = K.discover_json_lake(spark, paths["raw"], database, "delivered_fuel_data")
+    records = conform_lake(spark.table(zone))
+    found = []
+    for report, key in (("by_make", "marca"), ("by_vehicle_class", "clase_vehiculo"), ("by_model_year", "anio")):
+        out = os.path.join(work, "processed", report)
+        R.zone_report(records, key).coalesce(1).write.mode("overwrite").parquet(out)
+        name = K.register_table(spark, f"{database}.delivered_{report}", out, "parquet")
+        found.append(spark.table(name).select(F.lit(report).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def deliver_stream_to_raw_zone(spark: SparkSession, root: str) -> DataFrame:

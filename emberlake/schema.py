@@ -131,3 +131,5 @@ BY_VEHICLE_CLASS_SCHEMA = T.StructType([
 
 DATABASE = "fuel_consumption_db"
 LAKE_TABLE = "vehicle_fuel_data"
+#: The only column of a raw zone whose lines are not all JSON objects.
+WHOLE_RECORD = "record"

@@ -9,14 +9,15 @@ and re-discovers its partitions, and never touches the data files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from emberlake.schema import BY_MAKE_SCHEMA, BY_VEHICLE_CLASS_SCHEMA, DATABASE
+from emberlake.functions.payloads import json_value, new_sentinel
+from emberlake.schema import BY_MAKE_SCHEMA, BY_VEHICLE_CLASS_SCHEMA, DATABASE, WHOLE_RECORD
 from emberlake.session import HadoopFS
 
 REPORT_SCHEMAS = {"by_make": BY_MAKE_SCHEMA, "by_vehicle_class": BY_VEHICLE_CLASS_SCHEMA}
 ERROR_SCHEMA = T.StructType([
-    T.StructField(c, T.StringType()) for c in ("record_id", "raw", "reason", "error_type", "processing_date")
+    T.StructField(c, T.StringType()) for c in ("record_id", "raw", "reason", "error_type", "processing_date", "delivery")
 ])
 
 
@@ -33,7 +34,7 @@ def ensure_database(spark: SparkSession, database: str = DATABASE) -> None:
 
 
 def register_table(spark: SparkSession, name: str, path: str, source: str, schema: T.StructType | None = None,
-                   partition_cols: list[str] | None = None) -> str:
+                   partition_cols: list[str] | None = None, options: dict[str, str] | None = None) -> str:
     """Declare (or re-declare) an external table over ``path``.
 
     Dropping an external table removes only its catalog entry; the files
@@ -51,25 +52,53 @@ def register_table(spark: SparkSession, name: str, path: str, source: str, schem
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     cols = f"({_ddl(schema)})" if schema is not None else ""
     parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
-    spark.sql(f"CREATE TABLE {full} {cols} USING {source} {parts} LOCATION '{_quote(path)}'")
+    given = f"OPTIONS ({', '.join(f'{k} {v!r}' for k, v in options.items())})" if options else ""
+    spark.sql(f"CREATE TABLE {full} {cols} USING {source} {given} {parts} LOCATION '{_quote(path)}'")
     if partition_cols:
         spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     spark.catalog.refreshTable(f"{database}.{table}")
     return f"{database}.{table}"
 
 
-def discover_json_lake(spark: SparkSession, path: str, database: str = DATABASE, table: str = "vehicle_fuel_data",
-                       partition: str = "processing_date", sampling_ratio: float = 1.0) -> str:
-    """Infer the raw zone's schema and date partitions and register it.
+def _column_type(found: T.DataType) -> T.DataType:
+    """The column type for values of a discovered kind."""
+    if isinstance(found, (T.DecimalType, T.FloatType)):
+        return T.DoubleType()
+    if isinstance(found, T.NullType):
+        return T.StringType()
+    return T.VariantType() if isinstance(found, (T.StructType, T.ArrayType)) else found
 
-    The data columns come from JSON schema inference over the landed lines
-    (``sampling_ratio`` trades inference cost for coverage on large zones);
-    the partition column is declared as text, as its folder names are.
+
+def json_columns(lines: DataFrame) -> T.StructType:
+    """The columns of JSON lines (``value``), from all of them in one aggregate.
+
+    A key whose values are all text, all numbers or all booleans gets that
+    type.  A key that mixes them, or holds objects or arrays, becomes VARIANT,
+    which keeps every value as written.  If any line is no object, the whole
+    record is one VARIANT column.
+    """
+    values = lines.select(json_value("value", new_sentinel()).alias("v"))
+    found = values.agg(F.schema_of_variant_agg("v")).first()[0]
+    if found == "VOID":
+        return T.StructType([])
+    if not found.startswith("OBJECT<"):
+        return T.StructType([T.StructField(WHOLE_RECORD, T.VariantType())])
+    fields = T.DataType.fromDDL(found.replace("OBJECT<", "STRUCT<"))
+    return T.StructType([T.StructField(f.name, _column_type(f.dataType)) for f in fields])
+
+
+def discover_json_lake(spark: SparkSession, path: str, database: str = DATABASE, table: str = "vehicle_fuel_data") -> str:
+    """Find the raw zone's columns and partitions and register it.
+
+    The data columns come from every landed line (:func:`json_columns`); the
+    partition columns are declared as text, as their folder names are.
     """
-    inferred = spark.read.option("samplingRatio", sampling_ratio).json(path).schema
-    data = [f for f in inferred.fields if f.name != partition]
-    schema = T.StructType(data + [T.StructField(partition, T.StringType())])
-    return register_table(spark, f"{database}.{table}", path, "json", schema, [partition])
+    lines = spark.read.text(path)
+    partitions = [c for c in lines.columns if c != "value"]
+    columns = [f for f in json_columns(lines) if f.name not in partitions]
+    schema = T.StructType(columns + [T.StructField(c, T.StringType()) for c in partitions])
+    options = {"singleVariantColumn": WHOLE_RECORD} if [f.name for f in columns] == [WHOLE_RECORD] else {}
+    return register_table(spark, f"{database}.{table}", path, "json", schema, partitions, options)
 
 
 def refresh_partitions(spark: SparkSession, name: str) -> None:

@@ -6,27 +6,27 @@ the delivery transform to each micro-batch and writes two outputs:
 * the raw zone, newline-delimited JSON under ``processing_date=YYYY-MM-DD``;
 * the error table, Parquet under ``error_type=…/processing_date=…``.
 
-Both outputs of a micro-batch are first written whole to a staging folder,
-which ``staged/<batch>`` then names.  Only after that are its files moved to
-their places.  A batch replayed after a failure moves what is left of the
-same finished stage instead of computing it again, so nothing is lost or
-lands twice however the replay would split the input; ``published/<batch>``
-makes replays of fully published batches a no-op.
+Below the date, each micro-batch has a ``delivery`` partition of its own.
+After a failure Spark hands out the same batch again, and dynamic partition
+overwrite then replaces exactly what the first try had written, so nothing is
+lost or lands twice.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.functions.payloads import new_sentinel
 from emberlake.operators import delivery as D
-from emberlake.schema import STREAM_RECORD_SCHEMA
+from emberlake.schema import RECORD_COLUMNS, RECORD_SCHEMA, STREAM_RECORD_SCHEMA
 from emberlake.session import HadoopFS
 
+LANDED_SCHEMA = T.StructType([T.StructField("record_id", T.StringType()), *RECORD_SCHEMA, T.StructField("processing_date", T.StringType())])
+
 
 def message_stream(
     spark: SparkSession,
@@ -52,58 +52,11 @@ def message_stream(
     return reader.parquet(folder)
 
 
-class BatchPublisher:
-    """Writes one micro-batch's outputs and publishes them exactly once."""
-
-    def __init__(self, spark: SparkSession, raw_dir: str, errors_dir: str, checkpoint: str,
-                 clock: Column | str = "arrival_ts", only_dates: tuple[str, str] | None = None,
-                 encoded: bool = True):
-        self.spark = spark
-        self.raw_dir = raw_dir
-        self.errors_dir = errors_dir
-        self.checkpoint = checkpoint
-        self.clock = clock
-        self.only_dates = only_dates
-        self.encoded = encoded
-        self.sentinel = new_sentinel()
-        self.fs = HadoopFS(spark)
-
-    def _stage(self, batch: DataFrame, batch_id: int) -> str:
-        """Write both outputs of the batch to a new folder."""
-        delivered = D.deliver(batch, clock=self.clock, sentinel=self.sentinel, encoded=self.encoded)
-        if self.only_dates is not None:
-            delivered = delivered.where(F.col("processing_date").between(*self.only_dates))
-        delivered = delivered.persist()
-        try:
-            stage = os.path.join(self.checkpoint, "staging", f"{batch_id}-{uuid.uuid4().hex[:12]}")
-            D.raw_lines(delivered).write.partitionBy("processing_date").text(os.path.join(stage, "raw"))
-            D.delivery_errors(delivered).write.partitionBy("error_type", "processing_date").parquet(
-                os.path.join(stage, "errors")
-            )
-            return stage
-        finally:
-            delivered.unpersist()
-
-    def _publish(self, staged_root: str, target_root: str, batch_id: int) -> None:
-        """Move every file still staged to its place; files moved before are no longer there."""
-        prefix = self.fs.qualify(staged_root).rstrip("/") + "/"
-        for src in self.fs.list_files(staged_root):
-            folder, name = os.path.split(src.removeprefix(prefix))
-            if not self.fs.rename(src, os.path.join(target_root, folder, f"b{batch_id:010d}-{name}")):
-                raise OSError(f"could not publish {src}")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        published = os.path.join(self.checkpoint, "published", str(batch_id))
-        if self.fs.exists(published):
-            return
-        finished = os.path.join(self.checkpoint, "staged", str(batch_id))
-        stage = (self.fs.read_text(finished) or "").strip()
-        if not stage:
-            stage = self._stage(batch, batch_id)
-            self.fs.write_text(finished, stage + "\n")
-        self._publish(os.path.join(stage, "raw"), self.raw_dir, batch_id)
-        self._publish(os.path.join(stage, "errors"), self.errors_dir, batch_id)
-        self.fs.write_text(published, "published\n")
+def write_delivery(rows: DataFrame, folder: str, source: str, partitions: list[str], delivery: str) -> None:
+    """Write one delivery's rows below ``folder``, replacing what an earlier try of it left there."""
+    rows.withColumn("delivery", F.lit(delivery)).write.format(source).mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(*partitions, "delivery").save(folder)
 
 
 def start_delivery(
@@ -116,18 +69,36 @@ def start_delivery(
     only_dates: tuple[str, str] | None = None,
     query_name: str | None = None,
     encoded: bool = True,
+    records_dir: str | None = None,
 ) -> StreamingQuery:
     """Start delivering a message stream into the raw zone and error table.
 
     ``trigger`` defaults to ``{"availableNow": True}`` (drain what is there
     and stop); pass ``{"processingTime": "60 seconds"}`` for a continuous
     60-second buffer.  ``clock`` is the processing time column whose UTC date
-    names the partition.
+    names the partition.  With ``records_dir``, the typed records of what
+    landed are also kept there, each with its ``record_id``.
     """
-    publisher = BatchPublisher(messages.sparkSession, raw_dir, errors_dir, checkpoint, clock, only_dates, encoded)
-    writer = messages.writeStream.foreachBatch(publisher).option(
-        "checkpointLocation", os.path.join(checkpoint, "offsets")
-    )
+    spark, sentinel = messages.sparkSession, new_sentinel()
+    offsets = os.path.join(checkpoint, "offsets")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The id stays with the checkpoint, so runs with other checkpoints never share a delivery.
+        query = json.loads(HadoopFS(spark).read_text(os.path.join(offsets, "metadata")))["id"]
+        delivery = f"{query}-{batch_id:010d}"
+        delivered = D.deliver(batch, clock=clock, sentinel=sentinel, encoded=encoded)
+        if only_dates is not None:
+            delivered = delivered.where(F.col("processing_date").between(*only_dates))
+        delivered = delivered.persist()
+        try:
+            write_delivery(D.raw_lines(delivered), raw_dir, "text", ["processing_date"], delivery)
+            write_delivery(D.delivery_errors(delivered), errors_dir, "parquet", ["error_type", "processing_date"], delivery)
+            if records_dir:
+                write_delivery(D.landed_records(delivered), records_dir, "parquet", ["processing_date"], delivery)
+        finally:
+            delivered.unpersist()
+
+    writer = messages.writeStream.foreachBatch(publish).option("checkpointLocation", offsets)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -141,6 +112,12 @@ def read_raw_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, records_dir: str) -> DataFrame:
+    """The typed records of a delivery that kept them: ``record_id``,
+    ``processing_date`` and the record fields."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(records_dir).select("record_id", "processing_date", *RECORD_COLUMNS)
+
+
 def read_errors(spark: SparkSession, errors_dir: str) -> DataFrame:
     """The error table: ``record_id, raw, reason, error_type, processing_date``."""
     df = spark.read.option("basePath", errors_dir).parquet(os.path.join(errors_dir, "error_type=*"))

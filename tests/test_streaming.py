@@ -11,7 +11,10 @@ from emberlake.functions.payloads import with_record_fields
 from emberlake.operators import delivery as D
 from emberlake.operators import reports as R
 from emberlake.plans.lake_jobs import reprocess_dates
-from emberlake.plans.stream_jobs import deliver_stream_to_raw_zone, micro_batches, restart_delivery
+from emberlake.plans.lake_reports import conform_lake
+from emberlake.plans.stream_jobs import deliver_stream_to_raw_zone, micro_batches, report_delivered_zone, restart_delivery
+from emberlake.schema import RECORD_COLUMNS
+from emberlake.sources import catalog as K
 from emberlake.streaming import delivery as SD
 from emberlake.streaming import stateful as S
 
@@ -113,21 +116,23 @@ def test_stream_job_raw_zone_equals_batch_lines(spark):
     assert got == rows_of(D.raw_lines(_batch_delivery(spark)))
 
 
-@pytest.mark.parametrize("moved", [0, 5])
-def test_delivery_stopped_while_publishing_lands_every_row_once(spark, scratch, monkeypatch, moved):
+@pytest.mark.parametrize("written", [0, 1, 2])
+def test_delivery_stopped_while_writing_lands_every_row_once(spark, scratch, monkeypatch, written):
     topic = _topic(spark, scratch, files=2)
     raw, errors, ckpt = (os.path.join(scratch, k) for k in ("raw", "errors", "ckpt"))
     start = lambda: SD.start_delivery(SD.message_stream(spark, topic), raw, errors, ckpt)
-    rename, calls = SD.HadoopFS.rename, []
+    write, calls = SD.write_delivery, []
 
-    def fail_later(self, src, dst):
-        calls.append(src)
-        if len(calls) > moved:
+    def fail_later(*args):
+        calls.append(args)
+        if len(calls) > written:
+            raise OSError("storage is gone")
+        write(*args)
+        if len(calls) == 2:  # both outputs are there, but the batch is not committed
             raise OSError("storage is gone")
-        return rename(self, src, dst)
 
     with monkeypatch.context() as broken:
-        broken.setattr(SD.HadoopFS, "rename", fail_later)
+        broken.setattr(SD, "write_delivery", fail_later)
         with pytest.raises(Exception, match="storage is gone"):
             start().awaitTermination()
     spark.conf.set("spark.sql.files.minPartitionNum", "13")
@@ -140,6 +145,42 @@ def test_delivery_stopped_while_publishing_lands_every_row_once(spark, scratch,
     assert SD.read_errors(spark, errors).count() == D.delivery_errors(d).count()
 
 
+def test_deliveries_with_own_checkpoints_keep_each_others_rows(spark, scratch):
+    topic = _topic(spark, scratch, files=2)
+    raw, errors = os.path.join(scratch, "raw"), os.path.join(scratch, "errors")
+    for run in ("first", "second"):
+        SD.start_delivery(SD.message_stream(spark, topic), raw, errors, os.path.join(scratch, run)).awaitTermination()
+    assert SD.read_raw_zone(spark, raw).count() == 2 * D.raw_lines(_batch_delivery(spark)).count()
+
+
+def test_delivered_records_and_discovered_zone_equal_typed_rows(spark, scratch):
+    topic = _topic(spark, scratch, files=2)
+    # Made-up messages that are valid JSON but no objects, or hold odd values.
+    odd = ["5", "[]", '[{"marca": "A"}]', '"text"', "null", '{"marca": 7, "modelo": "M", "año": "2019", "cilindros": 4.9}', '{"marca": {"a": 1}}']
+    extra = spark.createDataFrame(
+        [(f"odd-{k}", k, "x", datetime(2026, 11, 2), base64.b64encode(m.encode()).decode()) for k, m in enumerate(odd)], SD.STREAM_RECORD_SCHEMA)
+    for number, messages in enumerate(([], [extra])):
+        for df in messages:
+            df.write.mode("append").parquet(topic)
+        want = D.landed_records(D.deliver(spark.read.parquet(topic)))
+        paths = {k: os.path.join(scratch, f"{k}{number}") for k in ("raw", "errors", "ckpt", "records")}
+        SD.start_delivery(SD.message_stream(spark, topic), paths["raw"], paths["errors"], paths["ckpt"], records_dir=paths["records"]).awaitTermination()
+        assert rows_of(SD.read_records(spark, paths["records"])) == rows_of(want)
+        zone = K.discover_json_lake(spark, paths["raw"], "fuel_consumption_db", "delivered_zone")
+        assert rows_of(conform_lake(spark.table(zone))) == rows_of(want.select(*RECORD_COLUMNS, "processing_date"))
+
+
+def test_reports_on_the_delivered_zone(spark):
+    found = report_delivered_zone(spark, data_dir("sf0.01"))
+    landed = D.landed_records(_batch_delivery(spark))
+    landed.createOrReplaceTempView("landed")
+    want = " UNION ALL ".join(f"""
+        SELECT '{report}', CAST({key} AS STRING), COUNT(*), AVG(emisiones_co2), AVG(consumo_combinado), MIN(emisiones_co2),
+               MAX(emisiones_co2), AVG(tamano_motor), AVG(consumo_ciudad), AVG(consumo_carretera), AVG(cilindros)
+        FROM landed GROUP BY {key}""" for report, key in (("by_make", "marca"), ("by_vehicle_class", "clase_vehiculo"), ("by_model_year", "anio")))
+    assert rows_of(found) == rows_of(spark.sql(want))
+
+
 def test_reprocessing_moves_a_corrected_message_out_of_the_errors(spark, scratch):
     # Made-up messages: the second one is broken at first.
     def messages(second):
