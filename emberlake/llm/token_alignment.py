@@ -215,8 +215,9 @@ class CutTexts:
 
 
 def align_slice(pair: TokenizerPair, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for a slice of (key, text): its texts' counts and digests, its distinct
-    links with the number of texts that hold each, and which links each text has."""
+    """The counts and digest of each text in a slice of (key, text), and which of the
+    slice's distinct links it has.  The first row also lists these links, with the
+    number of texts that hold each."""
     parts = [CutTexts(part.column(1)) for part in small_slices(batch, 1, PART_BYTES)]
     words = pa.concat_arrays([pa.array([], pa.large_binary()), *(p.words for p in parts)]).dictionary_encode()
     found = AlignedWords(pair, words.dictionary)
@@ -230,12 +231,14 @@ def align_slice(pair: TokenizerPair, batch: pa.RecordBatch) -> pa.RecordBatch:
         links.append((row + np.int32(before), link, times))
         before = here.stop
     rows, link, times = map(np.concatenate, zip(*links))
+    at = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+    binary = lambda x: pa.BinaryArray.from_buffers(
+        pa.binary(), batch.num_rows, [None, pa.array(at * x.itemsize, pa.int32()).buffers()[1], pa.py_buffer(x.tobytes())])
+    once = lambda x: pa.array([x, *[None] * (batch.num_rows - 1)], pa.list_(pa.int64()))
     return pa.RecordBatch.from_arrays(
-        [pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0)),
-         *(pa.array([v], pa.list_(pa.int64())) for v in counts.values()), pa.array([digests.tolist()], pa.list_(pa.string())),
-         pa.array([found.pairs]), pa.array([np.bincount(link, minlength=len(found.pairs))]),
-         *(pa.array([x.tobytes()], pa.binary()) for x in (rows, link, times))],
-        ["slice", "keys", *COLUMNS, "groups_sha256", "pairs", "held", "rows", "links", "times"],
+        [pa.array(np.full(batch.num_rows, uuid.uuid4().int >> 65)), batch.column(0), *(pa.array(v) for v in counts.values()),
+         pa.array(digests.tolist(), pa.string()), once(found.pairs), once(np.bincount(link, minlength=len(found.pairs))), binary(link), binary(times)],
+        ["slice", "key", *COLUMNS, "groups_sha256", "pairs", "held", "links", "times"],
     )
 
 
@@ -264,13 +267,12 @@ def align_tokens(docs: DataFrame, rank_path: str, piece_path: str, key: str = "d
         for batch in (part for whole in batches for part in small_slices(whole, 1, SLICE_BYTES)):
             yield align_slice(pair, batch)
 
-    counts = ", ".join(f"{c} array<long>" for c in COLUMNS)
-    slices = stored(docs.select(key, text).mapInArrow(
-        align, f"slice long, keys array<{key_type}>, {counts}, groups_sha256 array<string>, pairs array<long>, held array<long>, "
-        "rows binary, links binary, times binary"
-    ), "aligned-slices")
+    counts = ", ".join(f"{c} long" for c in COLUMNS)
+    texts = stored(docs.select(key, text).mapInArrow(
+        align, f"slice long, key {key_type}, {counts}, groups_sha256 string, pairs array<long>, held array<long>, links binary, times binary"
+    ), "aligned-texts")
 
-    asked = slices.select("slice", F.posexplode(F.arrays_zip("pairs", "held")).alias("place", "of")).select("slice", "place", "of.*")
+    asked = texts.filter("pairs is not null").select("slice", F.posexplode(F.arrays_zip("pairs", "held")).alias("place", "of")).select("slice", "place", "of.*")
     usual = asked.groupBy("pairs").agg(F.sum("held").alias("n")).withColumn("a", F.shiftright("pairs", 32))
     usual = stored(usual, "link-counts")
     most = usual.groupBy("a").agg(F.max("n").alias("most"))
@@ -279,23 +281,20 @@ def align_tokens(docs: DataFrame, rank_path: str, piece_path: str, key: str = "d
 
     def finish(own: pa.Table, usual: pa.Table) -> pa.Table:
         """Weigh each text's links by what the whole corpus says about them."""
-        parts = []
         usual = usual.sort_by("place")
-        n, best = usual["n"].to_numpy(), usual["best"].to_numpy()
-        for part in own.to_batches():
-            for k in range(part.num_rows):
-                row = {c: part.column(c)[k] for c in part.schema.names}
-                rows, links = (np.frombuffer(row[c].as_py(), np.int32) for c in ("rows", "links"))
-                times, texts = np.frombuffer(row["times"].as_py(), np.int64), len(row["keys"])
-                n_best, count_sum = np.zeros(texts, np.int64), np.zeros(texts, np.int64)
-                np.add.at(n_best, rows, times * best[links])
-                np.add.at(count_sum, rows, times * n[links])
-                parts.append(pa.table(
-                    [row["keys"].values, *(row[c].values for c in COLUMNS), pa.array(n_best), pa.array(count_sum), row["groups_sha256"].values],
-                    [key, *COLUMNS, "n_best", "count_sum", "groups_sha256"],
-                ))
-        return pa.concat_tables(parts)
-
-    return slices.drop("pairs", "held").groupBy("slice").cogroup(answers.groupBy("of")).applyInArrow(
+        read = lambda column, kind: np.frombuffer(b"".join(own[column].to_pylist()), kind)
+        links, times = read("links", np.int32), read("times", np.int64)
+        at = np.append(0, np.cumsum(pc.binary_length(own["links"]).to_numpy() // 4))
+
+        def summed(weight: np.ndarray) -> pa.Array:
+            sums = np.append(0, np.cumsum(times * weight[links]))
+            return pa.array(sums[at[1:]] - sums[at[:-1]], pa.int64())
+
+        return pa.table(
+            [own["key"], *(own[c] for c in COLUMNS), summed(usual["best"].to_numpy()), summed(usual["n"].to_numpy()), own["groups_sha256"]],
+            [key, *COLUMNS, "n_best", "count_sum", "groups_sha256"],
+        )
+
+    return texts.drop("pairs", "held").groupBy("slice").cogroup(answers.groupBy("of")).applyInArrow(
         finish, f"`{key}` {key_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )
