@@ -90,22 +90,36 @@ def _weight(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
 
-def _gains(between: np.ndarray, after: np.ndarray, before: np.ndarray, twice: np.ndarray) -> np.ndarray:
-    """How much likelier the corpus gets with a word in each of the classes 1 to ``CLASSES``.
+def move_gains(between: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """How likely the corpus is with each word in each of the classes 1 to ``CLASSES``, up to a constant for each word.
 
-    ``between`` counts class pairs without the word, ``after`` and ``before``
-    the classes next to it, ``twice`` the word after itself.  Leading axes are words.
+    Words are rows: the class each is in (``RARE`` for none), how often each
+    class stands before and after it, and how often it follows itself.
+    ``between`` counts class pairs, those words included.  Only the classes
+    that do stand next to a word are weighed, few for most words.
     """
-    rows, columns = between[..., 1:, :], np.swapaxes(between[..., 1:], -1, -2)
-    own = np.diagonal(between, axis1=-2, axis2=-1)[..., 1:]
-    gain = np.zeros(own.shape)
-    for cells, extra in ((rows, after), (columns, before)):
-        gain += (_weight(cells + extra[..., None, :]) - _weight(cells)).sum(axis=-1)
-        totals = cells.sum(axis=-1)
-        gain -= _weight(totals + (extra.sum(axis=-1) + twice)[..., None]) - _weight(totals)
+    mine = own[:, None] == np.arange(1, CLASSES + 1)
+    gain = np.zeros(mine.shape)
+    for cells, extra, other in ((between, after, before), (between.T, before, after)):
+        word, near = np.nonzero(extra)
+        n = extra[word, near][:, None]
+        # What each cell holds without the word itself.
+        held = cells.T[near, 1:] - mine[word] * n
+        at_own = near == own[word]
+        held[at_own] -= other[word[at_own], 1:] + mine[word[at_own]] * twice[word[at_own], None]
+        if len(word):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            gain[word[starts]] += np.add.reduceat(_weight(held + n) - _weight(held), starts)
+        added = (extra.sum(axis=1) + twice)[:, None]
+        # A class keeps its places next to the word wherever the word goes.
+        totals = cells.sum(axis=1)[1:] - mine * added + (own == RARE)[:, None] * other[:, 1:]
+        gain -= _weight(totals + added) - _weight(totals)
     # The cell of a class with itself changes once, by everything at once.
-    after, before, twice = after[..., 1:], before[..., 1:], twice[..., None]
-    return gain + _weight(own + after + before + twice) - _weight(own + after) - _weight(own + before) + _weight(own)
+    word, kind = np.nonzero((after[:, 1:] > 0) & (before[:, 1:] > 0) | (twice > 0)[:, None])
+    a, b, t = after[word, kind + 1], before[word, kind + 1], twice[word]
+    cell = np.diagonal(between)[kind + 1] - mine[word, kind] * (a + b + t)
+    gain[word, kind] += _weight(cell + a + b + t) - _weight(cell + a) - _weight(cell + b) + _weight(cell)
+    return gain
 
 
 def exchange_classes(bigrams: np.ndarray, passes: int = 12) -> np.ndarray:
@@ -119,36 +133,52 @@ def exchange_classes(bigrams: np.ndarray, passes: int = 12) -> np.ndarray:
     for _ in range(passes):
         moved = 0
         for word in by_count:
-            now = classes[word]
+            now, twice = classes[word], bigrams[word, word]
             held[word] = 0
-            after, before, twice = bigrams[word] @ held, bigrams[:, word] @ held, bigrams[word, word]
-            between[now] -= after
-            between[:, now] -= before
-            between[now, now] -= twice
-            best = int(np.argmax(_gains(between, after, before, twice))) + 1
+            after, before = bigrams[word] @ held, bigrams[:, word] @ held
+            best = int(move_gains(between, np.array([now]), before[None], after[None], np.array([twice])).argmax()) + 1
             moved += best != now
             classes[word] = best
             held[word, best] = 1
-            between[best] += after
-            between[:, best] += before
-            between[best, best] += twice
+            for kind, sign in ((now, -1), (best, 1)):
+                between[kind] += sign * after
+                between[:, kind] += sign * before
+                between[kind, kind] += sign * twice
         if not moved:
             break
     return classes
 
 
-def likeliest_classes(around: np.ndarray, now: np.ndarray, between: np.ndarray) -> np.ndarray:
-    """The best class of each word while all others stay; ``now`` is ``RARE`` for words without a class."""
+def likeliest_classes(widths: np.ndarray, places: np.ndarray, times: np.ndarray, now: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The best class of each word while all others stay; ``now`` is ``RARE`` for words without a class.
+
+    ``widths`` says how many of the ``places`` around a word, and of their ``times``, are its own.
+    """
     out = np.zeros(len(now), np.uint8)
+    ends = np.append(0, np.cumsum(widths, dtype=np.int64))
     for at in range(0, len(now), 1024):
-        part, own = around[at : at + 1024].astype(float), now[at : at + 1024]
-        before, after, twice = part[:, :RARE], part[:, RARE:-1], part[:, -1]
-        others = np.repeat(between[None], len(own), axis=0)
-        word = np.flatnonzero(own < RARE)
-        others[word, own[word]] -= after[word]
-        others[word, :, own[word]] -= before[word]
-        others[word, own[word], own[word]] -= twice[word]
-        out[at : at + 1024] = _gains(others, after, before, twice).argmax(axis=1) + 1
+        own = now[at : at + 1024].astype(np.int64)
+        mine = slice(ends[at], ends[at + len(own)])
+        around = np.zeros((len(own), AROUND))
+        around[np.repeat(np.arange(len(own)), widths[at : at + 1024]), places[mine]] = times[mine]
+        gains = move_gains(between, own, around[:, :RARE], around[:, RARE:-1], around[:, -1])
+        out[at : at + 1024] = gains.argmax(axis=1) + 1
+    return out
+
+
+def added_up(rows: DataFrame, column: str, size: int) -> np.ndarray:
+    """The sum of all arrays in a column, each null or of ``size`` numbers.  Tasks add up their own rows first."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            total += batch.column(0).flatten().to_numpy().reshape(-1, size).sum(axis=0)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["k", "n"])
+
+    out = np.zeros(size)
+    for row in rows.select(column).mapInArrow(add, "k long, n double").groupBy("k").agg(F.sum("n").alias("n")).collect():
+        out[row["k"]] = row["n"]
     return out
 
 
@@ -205,9 +235,8 @@ def score_texts(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: s
         cells = np.concatenate([
             word[first] * AROUND + before[first], word[second] * AROUND + RARE + after[second], word[again] * AROUND + AROUND - 1
         ])
-        n = np.bincount(cells, minlength=len(values) * AROUND)
-        cells = np.flatnonzero(n)
-        n, widths = n[cells], np.bincount(cells // AROUND, minlength=len(values))
+        cells, n = np.unique(cells, return_counts=True)
+        widths = np.bincount(cells // AROUND, minlength=len(values))
         ends = np.searchsorted(cells, cuts * AROUND)
         cut = lambda a, at, pack=np.ndarray.tobytes: pa.array([pack(a[i:j]) for i, j in zip(at[:-1], at[1:])], pa.binary())
         return pa.table({
@@ -225,15 +254,21 @@ def score_texts(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: s
         now = np.zeros(len(values), np.uint8)
         now[word] = read("kinds", np.uint8)
         cells = np.repeat(word, read("widths", np.uint8)) * AROUND + read("cells", np.uint8)
-        around = np.bincount(cells, weights=numbers("times"), minlength=len(values) * AROUND).reshape(-1, AROUND)
-        between = around[:, :RARE].T @ np.eye(KINDS)[now][:, :RARE]
-        between += np.diag(np.bincount(now, weights=around[:, -1], minlength=KINDS)[:RARE])
+        cells, at = np.unique(cells, return_inverse=True)
+        times = np.bincount(at, weights=numbers("times"), minlength=len(cells)).astype(np.int64)
+        near, place = np.divmod(cells, AROUND)
+        widths, kind = np.bincount(near, minlength=len(values)), now[near].astype(np.int64)
+        # Pairs are counted at their second word, and a word after itself at its own class.
+        first = np.where(place == AROUND - 1, kind, place)
+        inside = (kind < RARE) & (first < RARE)
+        between = np.bincount(first[inside] * RARE + kind[inside], weights=times[inside], minlength=RARE * RARE)
         return pa.table({
             "shard": shard["shard"][:1], "blocks": pa.array([shard["block"].to_pylist()], pa.list_(pa.int32())),
             "sizes": pa.array([[len(w) // 8 for w in shard["words"].to_pylist()]], pa.list_(pa.int32())),
             "word": pa.array([_planes(word)], pa.binary()), "total": pa.array([total.tobytes()], pa.binary()),
-            "now": pa.array([now.tobytes()], pa.binary()), "around": pa.array([_planes(around.ravel())], pa.binary()),
-            "pairs": pa.array([between.ravel().tolist()], pa.list_(pa.float64())),
+            "now": pa.array([now.tobytes()], pa.binary()), "widths": pa.array([widths.astype(np.uint8).tobytes()], pa.binary()),
+            "cells": pa.array([place.astype(np.uint8).tobytes()], pa.binary()), "times": pa.array([_planes(times)], pa.binary()),
+            "pairs": pa.array([between.tolist()], pa.list_(pa.float64())),
         })
 
     def move_words(sums: DataFrame, between: np.ndarray) -> DataFrame:
@@ -242,10 +277,12 @@ def score_texts(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: s
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (r for batch in batches for k in range(batch.num_rows) for r in batch.slice(k, 1).to_pylist()):
                 word, total = _from_planes(row["word"]), np.frombuffer(row["total"], np.int64)
-                now, around = np.frombuffer(row["now"], np.uint8), _from_planes(row["around"]).reshape(-1, AROUND)
+                now, widths = np.frombuffer(row["now"], np.uint8), np.frombuffer(row["widths"], np.uint8)
                 kind = np.where(now == 0, 0, RARE).astype(np.uint8)
                 moving = (now > 0) & (total > 1)
-                kind[moving] = likeliest_classes(around[moving], now[moving], between)
+                theirs = np.repeat(moving, widths)
+                places, times = np.frombuffer(row["cells"], np.uint8)[theirs], _from_planes(row["times"])[theirs]
+                kind[moving] = likeliest_classes(widths[moving], places, times, now[moving], between)
                 in_kind = [np.bincount(kind, weights=total, minlength=KINDS), np.bincount(kind[total > 0], minlength=KINDS)]
                 cuts = np.append(0, np.cumsum(row["sizes"]))
                 cut = lambda a: pa.array([a[word[i:j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
@@ -267,12 +304,10 @@ def score_texts(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: s
             replies = answers.select("block", "shard", "kinds").groupBy("block")
             around = blocks.groupBy("block").cogroup(replies).applyInArrow(look_around, seen)
         sums = stored(around.groupBy("shard").applyInArrow(
-            add_up, "shard int, blocks array<int>, sizes array<int>, word binary, total binary, now binary, around binary, pairs array<double>"
+            add_up, "shard int, blocks array<int>, sizes array<int>, word binary, total binary, now binary, "
+            "widths binary, cells binary, times binary, pairs array<double>"
         ), "word-neighbours")
-        between = np.zeros(RARE * RARE)
-        for row in sums.select(F.posexplode("pairs").alias("k", "n")).groupBy("k").agg(F.sum("n").alias("n")).collect():
-            between[row["k"]] = row["n"]
-        between = between.reshape(RARE, RARE)
+        between = added_up(sums, "pairs", RARE * RARE).reshape(RARE, RARE)
         if answers is not None:
             likely = _weight(between).sum() - _weight(between.sum(axis=0)).sum() - _weight(between.sum(axis=1)).sum()
             if likely <= best:  # words that moved at once got in each other's way
@@ -281,11 +316,7 @@ def score_texts(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: s
             best = likely
         previous, answers = answers, move_words(sums, between)
     answers = stored(answers, "word-answers")
-    summed = answers.filter("sums is not null").select(F.posexplode("sums").alias("k", "n")).groupBy("k").agg(F.sum("n").alias("n"))
-    sums = np.zeros(2 * KINDS)
-    for row in summed.collect():
-        sums[row["k"]] = row["n"]
-    in_class, distinct = sums.reshape(2, KINDS)
+    in_class, distinct = added_up(answers, "sums", 2 * KINDS).reshape(2, KINDS)
     n_train, n_distinct = in_class.sum(), distinct.sum()
     rare_total = in_class[RARE] + 0.5 * (distinct[RARE] + 1)
 
