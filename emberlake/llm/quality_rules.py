@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good texts.
 
 Each rule rejects texts with a high rate of something bad.  How high is
-decided per stratum on labelled texts: a cutoff is allowed only if an exact
-binomial test shows, at a confidence corrected for the number of cutoffs
-tried, that it rejects at most ``risk`` of the good texts.  The strictest
-allowed cutoff applies; a stratum with too few labels keeps everything.
+decided per stratum on labelled texts.  A third of the good ones proposes sets
+of cutoffs, from strict to lenient.  On the others an exact binomial test must
+show, at a confidence corrected for all sets and strata tried, that the rules
+of a set together reject at most ``risk`` of the good texts.  The strictest
+set that passes applies; a stratum with too few labels keeps everything.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ RULES: dict[str, Callable[[], Column]] = {
     "repeated_lines": lambda: F.col("n_dup_lines") / F.col("n_words"),
 }
 CUTOFFS = [0.02, 0.04, 0.06, 0.08, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+#: The share of the allowed rejections that each proposed set of cutoffs uses up, strictest set first.
+SHARES = [0.8, 0.6, 0.4, 0.2, 0.0]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -113,21 +116,47 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(F.exp(log_top) * sums)
 
 
-def controlled_cutoffs(good: DataFrame, stratum: str, risk: float, confidence: float) -> DataFrame:
-    """(stratum, rule, cutoff): the strictest cutoff of each rule that is
-    proven to reject at most ``risk`` of the good texts behind ``good``."""
-    tried = [(rule, cutoff) for rule in RULES for cutoff in CUTOFFS]
-    rejected = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
-                 F.count_if(RULES[rule]() > cutoff).alias("rejected"))
-        for rule, cutoff in tried
-    ]
-    counts = good.groupBy(stratum).agg(F.count("*").alias("n"), F.array(*rejected).alias("tests"))
-    tests = counts.select(stratum, "n", F.count("*").over(Window.partitionBy()).alias("strata"), F.explode("tests").alias("t"))
-    error = (1 - confidence) / (F.col("strata") * len(tried))
+def rejected_by(limits: Column) -> Column:
+    """Whether any rule finds more than its cutoff in the map ``limits``; rules without one reject nothing."""
+    over = F.lit(False)
+    for rule, rate in RULES.items():
+        found = F.when(F.col("n_words") > 0, rate()) > F.try_element_at(limits, F.lit(rule))
+        over = over | F.coalesce(found, F.lit(False))
+    return over
+
+
+def proposed_cutoffs(good: DataFrame, stratum: str, risk: float) -> DataFrame:
+    """(stratum, sets): for each of ``SHARES`` a map from rule to cutoff.
+
+    Every rule gets an equal part of the share, and the strictest cutoff that
+    rejects no more than that of ``good``.
+    """
+    rejected = [F.array(*(F.count_if(rate() > cutoff) for cutoff in CUTOFFS)).alias(rule) for rule, rate in RULES.items()]
+    counts = good.groupBy(stratum).agg(F.count("*").alias("n"), *rejected)
+    cutoffs = F.array(*map(F.lit, CUTOFFS))
+
+    def strictest(rule: str, share: float) -> Column:
+        most = F.col("n") * (share * risk / len(RULES))
+        return F.get(cutoffs, F.size(F.filter(rule, lambda x: x > most)))  # counts fall as cutoffs rise
+
+    sets = [F.create_map(*(c for rule in RULES for c in (F.lit(rule), strictest(rule, share)))) for share in SHARES]
+    return counts.select(stratum, F.array(*sets).alias("sets"))
+
+
+def controlled_cutoffs(good: DataFrame, key: str, stratum: str, risk: float, confidence: float) -> DataFrame:
+    """(stratum, limits): the strictest set of cutoffs proven to reject at most
+    ``risk`` of the good texts behind ``good``, all rules taken together."""
+    proposes = F.pmod(F.xxhash64(key), F.lit(3)) == 0
+    rejected = F.array(*(F.count_if(rejected_by(F.col("sets")[i])) for i in range(len(SHARES))))
+    tests = (
+        good.filter(~proposes).join(proposed_cutoffs(good.filter(proposes), stratum, risk), stratum)
+        .groupBy(stratum).agg(F.count("*").alias("n"), F.first("sets").alias("sets"), rejected.alias("rejected"))
+        .select(stratum, "n", "sets", F.count("*").over(Window.partitionBy()).alias("strata"), F.posexplode("rejected").alias("nth", "k"))
+    )
+    error = (1 - confidence) / (F.col("strata") * len(SHARES))
     return (
-        tests.filter(binomial_tail(F.col("t.rejected"), F.col("n"), risk) <= error)
-        .groupBy(stratum, F.col("t.rule").alias("rule")).agg(F.min("t.cutoff").alias("cutoff"))
+        tests.filter(binomial_tail(F.col("k"), F.col("n"), risk) <= error)
+        .groupBy(stratum).agg(F.min_by(F.get("sets", "nth"), "nth").alias("limits"))
     )
 
 
@@ -139,23 +168,16 @@ def apply_quality_rules(
 
     ``labels`` has ``key`` and ``quality`` (1: good).  A row fails outright
     (``base_failed``) with fewer than 50 words or more than half of its words
-    in repeated windows; other rows are kept unless a risk-controlled rule of
-    their stratum rejects them.  Null strata form one of their own; repeated
+    in repeated windows; other rows are kept unless the risk-controlled rules of
+    their stratum reject them.  Null strata form one of their own; repeated
     rows are judged each by itself.
     """
     signs = stored(count_signs(docs.withColumn("_stratum", F.coalesce(F.col(stratum), F.lit(""))), text, (key, "_stratum")), "signs")
     good = labels.filter("quality = 1").select(key).distinct()
     judged = signs.filter("n_words > 0").join(good, key, "left_semi")
-    cutoffs = (
-        controlled_cutoffs(judged, "_stratum", risk, confidence)
-        .groupBy("_stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
-    )
-    rejected = F.lit(False)
-    for rule, rate in RULES.items():
-        over = F.when(F.col("n_words") > 0, rate()) > F.try_element_at("limits", F.lit(rule))
-        rejected = rejected | F.coalesce(over, F.lit(False))
+    cutoffs = controlled_cutoffs(judged, key, "_stratum", risk, confidence)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return signs.join(cutoffs, "_stratum", "left").select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~rejected).alias("kept"),
+        failed.alias("base_failed"), (~failed & ~rejected_by(F.col("limits"))).alias("kept"),
     )
