@@ -76,8 +76,7 @@ def find_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
-    vectors = _table(spark, folder, "embeddings")
-    return nearest_neighbours(vectors.filter("vec_id % 20 = 0"), vectors)
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
 def rank_whole_products(spark: SparkSession, folder: str) -> DataFrame:

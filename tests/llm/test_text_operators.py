@@ -295,10 +295,29 @@ def test_nearest_vectors_match_brute_force(spark):
     odd = [(1000, None), (1001, [0.0] * 16), (1002, [float("nan")] + [1.0] * 15), (None, [1.0] * 16)]
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + odd
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    found = nearest_neighbours(table.filter("vec_id % 20 = 0"), table, k=5).orderBy("query_id", "rank").collect()
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5).orderBy("query_id", "rank").collect()
     exact = vectors.astype(float)
     for q in range(0, 300, 20):
         scores = (exact * exact[q]).sum(axis=1)
         want = [k for k in np.lexsort((np.arange(300), -scores)) if k != q][:5]
         assert [r["vec_id"] for r in found if r["query_id"] == q] == want
     assert {r["query_id"] for r in found} == set(range(0, 300, 20))
+    assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_rows_of_one_key_answer_each_other(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-3, 4, (90, 8)).astype(float)
+    vectors[:, 0] = 1  # no vector is all zero
+    vectors[5] = vectors[4]
+    keys = np.where(np.arange(90) % 3 == 0, 7, np.arange(90))
+    table = spark.createDataFrame([(int(k), v.tolist()) for k, v in zip(keys, vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, F.lit(True), k=4).orderBy("query_row", "rank").collect():
+        found.setdefault((r["query_id"], r["query_row"]), []).append((r["vec_id"], r["score"]))
+    want = []
+    for q in range(90):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((keys, -scores)) if i != q][:4]
+        want.append((int(keys[q]), [(int(keys[i]), float(scores[i])) for i in order]))
+    assert sorted((query, best) for (query, _), best in found.items()) == sorted(want)
