@@ -99,15 +99,32 @@ def _similar(a: int, b: int, both: int, similarity: float) -> bool:
     return both >= similarity * (a + b - both) * (1 - 1e-12)
 
 
+def may_be_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether the sketch of the union of two sets leaves the given similarity possible.
+
+    The smallest ``SKETCH`` values of the union are a random draw from it, so
+    the share of them in both sets estimates the similarity.  Sets eight
+    standard deviations short of it are ruled out; if the sketch holds the
+    whole union, the share is exact.
+    """
+    both = np.sort(np.concatenate([a[:SKETCH], b[:SKETCH]]))
+    first = np.append(True, both[1:] != both[:-1])
+    starts = np.flatnonzero(first)[: SKETCH + 1]
+    size = min(len(starts), SKETCH)
+    end = starts[SKETCH] if len(starts) > SKETCH else len(both)
+    return end - size >= size * similarity - 8 * (size * similarity * (1 - similarity)) ** 0.5
+
+
 def links_to_pivot(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Exact similarity of each row's set to its pivot's set, as ``linked``."""
+    """Whether each row's set is similar to its pivot's set, as ``linked``: exact where sketches leave it possible."""
     for batch in batches:
         linked, last, pivot = [], None, None
         for mine, other in zip(_sets_of(batch.column(2)), batch.column(3).to_pylist()):
             if other is not last:
                 last, pivot = other, np.frombuffer(other, np.uint64)
             least = similarity * max(len(mine), len(pivot)) * (1 - 1e-12)
-            both = np.isin(mine, pivot, assume_unique=True).sum() if min(len(mine), len(pivot)) >= least else 0
+            possible = min(len(mine), len(pivot)) >= least and may_be_similar(mine, pivot, similarity)
+            both = np.isin(mine, pivot, assume_unique=True).sum() if possible else 0
             linked.append(_similar(len(mine), len(pivot), int(both), similarity))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["pivot", "node", "linked"])
 
@@ -192,8 +209,8 @@ def near_duplicates(
     group), ``kept`` (the row has that key) and ``set_id``, the same for equal
     sets.  Texts without words, null ones too, are linked with nothing.
     """
-    # A row's reference finds its text again, also where the key is null.
-    ref = F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key))
+    # A row's reference finds its text again, also among the texts of a repeated key or of none.
+    ref = F.xxhash64(key, text)
     rows = docs.select(F.struct(F.col(key).alias("key"), ref.alias("ref")).alias("id"), text)
     sketches = stored(sketch_texts(rows, width, "id", text), "sketches")
     sets = stored(
@@ -214,7 +231,7 @@ def near_duplicates(
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in small_slices(whole, 1)):
             found = shingle_sets(words_of(batch.column(1), LOWER), width)
-            # A repeated key also brings texts of other sets, which are left out.
+            # Should two references clash, the other row's text is left out.
             right = [s.tobytes() if set_id(s) == own else None for s, own in zip(found, batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(right, pa.binary())], ["node", "shingles"]).filter(
                 pa.array([s is not None for s in right], pa.bool_()))

@@ -169,7 +169,7 @@ def score_quality(
     Word vectors come from all texts.  The network learns from up to
     ``most_labels`` rows of ``labels`` (``key``, ``quality`` 1: good) for which
     ``may_learn``, a condition on ``key``, holds; which rows, a hash of the key
-    decides.  Null texts count as empty, and every row gets a score; without
+    decides.  Of texts that share a labelled key one is learnt from.  Null texts count as empty, and every row gets a score; without
     labels of both kinds all scores are the share of good labels, or 0.5.  A
     column of ``docs`` named ``score`` is replaced.
     """
@@ -182,13 +182,16 @@ def score_quality(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in small_slices(whole, 1)):
             found = pooled(words_of(batch.column(1), PLAIN), vectors.value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in found], pa.binary())], ["quality", "pooled"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([r.tobytes() for r in found], pa.binary()), batch.column(2)], ["quality", "pooled", "key"])
 
-    # The sample's size is bounded by ``most_labels``, and so is what reaches the driver.
-    sample = stored(known, "quality-labels")
+    # One text for each label: ``most_labels`` bounds what reaches the driver, also where rows repeat a key.
+    sample = stored(known.select(F.col(key).alias("_key"), F.col("quality").alias("_quality")), "quality-labels")
+    kinds = [sample.schema[c].dataType.simpleString() for c in ("_quality", "_key")]
     lessons = (
-        docs.join(F.broadcast(sample), key).select("quality", text)
-        .mapInArrow(describe, f"quality {sample.schema['quality'].dataType.simpleString()}, pooled binary").toArrow()
+        docs.select(key, text).join(F.broadcast(sample), F.col(key) == F.col("_key")).select("_quality", text, "_key")
+        .mapInArrow(describe, f"quality {kinds[0]}, pooled binary, key {kinds[1]}")
+        .groupBy("key").agg(F.max("quality").alias("quality"), F.min("pooled").alias("pooled")).toArrow()
     )
     y = lessons["quality"].to_numpy() if lessons.num_rows else np.zeros(0)
     net = None
