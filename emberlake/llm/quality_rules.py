@@ -125,14 +125,27 @@ def rejected_by(limits: Column) -> Column:
     return over
 
 
-def proposed_cutoffs(good: DataFrame, stratum: str, risk: float) -> DataFrame:
+def counted_excess(good: DataFrame, key: str, stratum: str) -> DataFrame:
+    """How many texts go equally far: (stratum, proposes, one column a rule, texts).
+
+    A rule's column holds the largest of ``CUTOFFS`` that the text exceeds, or
+    null.  These few rows stand for all texts in every later step.
+    """
+    cutoffs = F.array(*map(F.lit, CUTOFFS))
+    excess = [_let(rate(), lambda r: F.array_max(F.filter(cutoffs, lambda c: c < r))).alias(rule) for rule, rate in RULES.items()]
+    proposes = (F.pmod(F.xxhash64(key), F.lit(3)) == 0).alias("proposes")
+    return good.select(stratum, proposes, *excess).groupBy(stratum, "proposes", *RULES).agg(F.count("*").alias("texts"))
+
+
+def proposed_cutoffs(excess: DataFrame, stratum: str, risk: float) -> DataFrame:
     """(stratum, sets): for each of ``SHARES`` a map from rule to cutoff.
 
     Every rule gets an equal part of the share, and the strictest cutoff that
-    rejects no more than that of ``good``.
+    rejects no more than that of the texts behind ``excess``.
     """
-    rejected = [F.array(*(F.count_if(rate() > cutoff) for cutoff in CUTOFFS)).alias(rule) for rule, rate in RULES.items()]
-    counts = good.groupBy(stratum).agg(F.count("*").alias("n"), *rejected)
+    over = lambda rule, cutoff: F.sum(F.when(F.col(rule) >= cutoff, F.col("texts")).otherwise(0))
+    rejected = [F.array(*(over(rule, cutoff) for cutoff in CUTOFFS)).alias(rule) for rule in RULES]
+    counts = excess.groupBy(stratum).agg(F.sum("texts").alias("n"), *rejected)
     cutoffs = F.array(*map(F.lit, CUTOFFS))
 
     def strictest(rule: str, share: float) -> Column:
@@ -146,11 +159,18 @@ def proposed_cutoffs(good: DataFrame, stratum: str, risk: float) -> DataFrame:
 def controlled_cutoffs(good: DataFrame, key: str, stratum: str, risk: float, confidence: float) -> DataFrame:
     """(stratum, limits): the strictest set of cutoffs proven to reject at most
     ``risk`` of the good texts behind ``good``, all rules taken together."""
-    proposes = F.pmod(F.xxhash64(key), F.lit(3)) == 0
-    rejected = F.array(*(F.count_if(rejected_by(F.col("sets")[i])) for i in range(len(SHARES))))
+    excess = counted_excess(good, key, stratum)
+
+    def rejected(nth: int) -> Column:
+        over = F.lit(False)
+        for rule in RULES:
+            over = over | F.coalesce(F.col(rule) >= F.col("sets")[nth][rule], F.lit(False))
+        return F.sum(F.when(over, F.col("texts")).otherwise(0))
+
     tests = (
-        good.filter(~proposes).join(proposed_cutoffs(good.filter(proposes), stratum, risk), stratum)
-        .groupBy(stratum).agg(F.count("*").alias("n"), F.first("sets").alias("sets"), rejected.alias("rejected"))
+        excess.filter("not proposes").join(proposed_cutoffs(excess.filter("proposes"), stratum, risk), stratum)
+        .groupBy(stratum).agg(F.sum("texts").alias("n"), F.first("sets").alias("sets"),
+                              F.array(*map(rejected, range(len(SHARES)))).alias("rejected"))
         .select(stratum, "n", "sets", F.count("*").over(Window.partitionBy()).alias("strata"), F.posexplode("rejected").alias("nth", "k"))
     )
     error = (1 - confidence) / (F.col("strata") * len(SHARES))
