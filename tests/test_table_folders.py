@@ -17,6 +17,7 @@ from compare import rows_of
 JOBS = [
     J.deliver_stream_to_lake,
     J.report_delivered_zone,
+    J.route_delivery_errors,
 ]
 
 
