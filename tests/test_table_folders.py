@@ -18,6 +18,7 @@ JOBS = [
     J.deliver_stream_to_lake,
     J.report_delivered_zone,
     J.route_delivery_errors,
+    J.stream_daily_report_with_watermark,
 ]
 
 
