@@ -19,6 +19,7 @@ JOBS = [
     J.report_delivered_zone,
     J.route_delivery_errors,
     J.stream_daily_report_with_watermark,
+    J.stream_dedupe_by_record_id,
 ]
 
 
