@@ -20,6 +20,7 @@ JOBS = [
     J.route_delivery_errors,
     J.stream_daily_report_with_watermark,
     J.stream_dedupe_by_record_id,
+    J.stream_hourly_arrivals,
 ]
 
 
