@@ -21,6 +21,7 @@ JOBS = [
     J.stream_daily_report_with_watermark,
     J.stream_dedupe_by_record_id,
     J.stream_hourly_arrivals,
+    J.deliver_stream_to_raw_zone,
 ]
 
 
