@@ -22,6 +22,7 @@ JOBS = [
     J.stream_dedupe_by_record_id,
     J.stream_hourly_arrivals,
     J.deliver_stream_to_raw_zone,
+    J.streaming_report_by_make,
 ]
 
 
