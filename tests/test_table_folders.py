@@ -23,6 +23,7 @@ JOBS = [
     J.stream_hourly_arrivals,
     J.deliver_stream_to_raw_zone,
     J.streaming_report_by_make,
+    J.streaming_report_by_vehicle_class,
 ]
 
 
