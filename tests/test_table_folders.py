@@ -24,6 +24,8 @@ JOBS = [
     J.deliver_stream_to_raw_zone,
     J.streaming_report_by_make,
     J.streaming_report_by_vehicle_class,
+    J.upsert_latest_ratings,
+    J.approx_top_makes_stream,
 ]
 
 
