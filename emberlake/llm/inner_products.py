@@ -21,6 +21,8 @@ from emberlake.llm.storage import stored
 
 VECTOR_BLOCK = 4096
 QUERY_BLOCK = 1024
+#: A block takes megabytes, so few are read at a time.
+BLOCKS_PER_FILE = 8
 #: Rounding of rotated sums, as a share of the product of two lengths.
 ROUNDING = 1e-9
 _LONG = np.iinfo(np.int64)
@@ -143,7 +145,7 @@ def largest_products(vectors: DataFrame, asks: Column, k: int = 5, key: str = "v
     length = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     by_length = [F.desc("length"), F.col("row")]
     ranged = rows.withColumn("length", length).repartitionByRange(*by_length).sortWithinPartitions(*by_length)
-    blocks = stored(_packed(ranged.select("row", "key", "v"), VECTOR_BLOCK), "length-blocks")
+    blocks = stored(_packed(ranged.select("row", "key", "v"), VECTOR_BLOCK), "length-blocks", BLOCKS_PER_FILE)
     asked = _packed(rows.filter("asks").select("row", "key", "v"), QUERY_BLOCK)
 
     # The block of the longest vectors of each size: one block a size, whatever the number of rows.
@@ -165,11 +167,12 @@ def largest_products(vectors: DataFrame, asks: Column, k: int = 5, key: str = "v
                 ["dim", "q_rows", "q_keys", "q_vectors", "rotation", "floor", "reach", "q_n"],
             )
 
-    asked = stored(asked.join(first, "dim").mapInArrow(
+    asked = stored(asked.join(F.broadcast(first), "dim").mapInArrow(
         prepare, "dim int, q_rows binary, q_keys binary, q_vectors binary, rotation binary, floor binary, reach double, q_n int"
-    ), "length-queries")
+    ), "length-queries", BLOCKS_PER_FILE)
 
     # A grid of tasks: every query block meets every vector block in one cell of it.
+    # The blocks are repeated along the grid, far beyond the size of their files, so they are never broadcast.
     cells = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sums = asked.agg(F.sum("q_n"), F.count("*")).first() + blocks.agg(F.sum("n"), F.count("*")).first()
     n_asked, asked_blocks, n_rows, row_blocks = (x or 0 for x in sums)
@@ -178,7 +181,7 @@ def largest_products(vectors: DataFrame, asks: Column, k: int = 5, key: str = "v
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     tiles = (
         asked.withColumn("a", F.pmod(F.xxhash64("q_rows"), F.lit(across)).cast("int")).withColumn("d", every(down))
-        .join(blocks.withColumn("d", F.pmod(F.xxhash64("rows"), F.lit(down)).cast("int")).withColumn("a", every(across)),
+        .join(blocks.withColumn("d", F.pmod(F.xxhash64("rows"), F.lit(down)).cast("int")).withColumn("a", every(across)).hint("merge"),
               ["dim", "a", "d"])
         .filter(F.col("longest") >= F.col("reach"))
         .select("q_rows", "q_keys", "q_vectors", "rotation", "floor", "dim", "rows", "keys", "vectors")

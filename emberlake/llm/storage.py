@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from emberlake.session import work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     Later steps then start from files that outlive any executor, and the work
-    behind them is done once.
+    behind them is done once.  Spark reads thousands of a file's rows at a time;
+    ``rows_per_file`` keeps this small where each row holds megabytes.
     """
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -38,5 +38,11 @@ def test_no_vectors_and_few_vectors(spark):
     assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == [(1, 1, 2, -5), (2, 1, 1, -5)]
 
 
+def test_repeated_blocks_are_never_broadcast(spark, capsys):
+    few = spark.createDataFrame([(1, [2, 3], None), (2, [-4, 1], None)], SCHEMA)
+    largest_products(few, F.lit(True)).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_huge_scores_stop_at_the_limit():
     assert whole_scores(np.array([[2**40, 1], [3, 4]]), np.array([2**40, 2])).tolist() == [2**63 - 1, 3 * 2**40 + 8]
