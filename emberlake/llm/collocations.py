@@ -23,6 +23,8 @@ from emberlake.llm.storage import stored
 from emberlake.llm.words import PIECES, mix, small_slices, spread, words_of
 
 SLICE_BYTES = 12 << 20
+#: A shard adds up about as many entries as this number of slices has.
+SLICES_PER_SHARD = 2
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,7 +117,6 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text: str, lang:
     """All phrases of up to ``longest`` words that occur ``least`` times or more
     in a language: (lang, words, a); and the number of words per language: (lang, n)."""
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in small_slices(whole, 1, SLICE_BYTES)):
@@ -123,7 +124,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, text: str, lang:
 
     slices = stored(docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), text).mapInArrow(
         cut, "slice long, tokens binary, keys binary, words array<string>, word_lang array<int>, langs array<string>, lang_words array<long>"
-    ), "phrase-slices")
+    ), "phrase-slices", rows_per_file=1)
+    # Shards grow in number with the corpus, not in size.
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), slices.count() // SLICES_PER_SHARD)
 
     def replayed(own: pa.Table, replies: pa.Table, most: int) -> Iterator[tuple]:
         """The slice's stripes, size by size, with the replies to each."""

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from emberlake.llm import collocations as C
 from emberlake.llm.collocations import collocations
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -50,6 +51,16 @@ def test_phrases_match_plain_counts(spark, monkeypatch):
     assert len(want) > 60
 
 
+def test_shards_grow_in_number_with_the_corpus(spark, monkeypatch):
+    made, store = {}, C.stored
+    monkeypatch.setattr(C, "SLICE_BYTES", 100)
+    monkeypatch.setattr(C, "stored", lambda df, name, **kw: made.setdefault(name, store(df, name, **kw)))
+    rows = [(k, f"w{k} w{k + 1} w{k + 2} " * 10, "en", None) for k in range(60)]
+    C.frequent_phrases(spark.createDataFrame(rows, SCHEMA), 5, 1, "text", "lang")
+    assert len(made["phrase-slices"].inputFiles()) == 60  # one slice is read at a time
+    assert made["phrase-replies"].agg({"shard": "max"}).first()[0] >= 8
+
+
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations(spark.createDataFrame([(1, None, None, None)], SCHEMA)).count() == 0
