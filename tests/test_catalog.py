@@ -108,3 +108,13 @@ def test_end_to_end(spark):
     assert counts["by_make"] == accepted.select("marca").distinct().count()
     assert counts["by_vehicle_class"] == accepted.select("clase_vehiculo").distinct().count()
     assert rows_of(spark.table("fuel_consumption_db.by_make")) == rows_of(R.report_by_make(accepted))
+
+
+def test_compaction_keeps_a_gzipped_table_gzipped(spark, scratch):
+    raw, out = os.path.join(scratch, "raw"), os.path.join(scratch, "compacted")
+    rows = spark.range(300).selectExpr("id", "concat('2026-11-0', 1 + id % 3) AS processing_date")
+    rows.repartition(4).write.partitionBy("processing_date").json(raw, compression="gzip")
+    name = K.discover_json_lake(spark, raw, "fuel_consumption_db", "gzipped_compact")
+    assert {(r.records, r.files) for r in J.compact_partitions(spark, name, out).collect()} == {(100, 1)}
+    assert all(path.endswith(".gz") for path in HadoopFS(spark).list_files(out))
+    assert rows_of(spark.table(name)) == rows_of(rows)
