@@ -8,6 +8,8 @@ partitions.  Nothing is sampled or collected to the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Interaction, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -74,6 +76,8 @@ def regression_accuracy(scored: DataFrame) -> DataFrame:
 
 SEGMENT_FEATURES = ["tamano_motor", "cilindros", "consumo_ciudad", "consumo_carretera", "consumo_combinado"]
 
+ROWS_PER_TASK = 1_000_000
+
 
 def segment_pipeline(k: int = 6, seed: int = 7) -> Pipeline:
     """Standardised engine and consumption features into k-means."""
@@ -89,6 +93,9 @@ def segment_vehicles(records: DataFrame, k: int = 6, seed: int = 7) -> tuple[Pip
         *[c for c in records.columns if c not in SEGMENT_FEATURES],
         *[F.col(c).cast("double").alias(c) for c in SEGMENT_FEATURES],
     ).dropna(subset=SEGMENT_FEATURES)
-    model = segment_pipeline(k, seed).fit(rows)
+    # The iterations keep their rows in memory, which takes far more room than packed files do.
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    spread = rows.select(*SEGMENT_FEATURES).repartition(tasks) if tasks > 1 else rows
+    model = segment_pipeline(k, seed).fit(spread)
     labelled = model.transform(rows).drop("raw_features", "features")
     return model, labelled.withColumn("segment", F.col("segment").cast("int"))
