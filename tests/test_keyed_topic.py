@@ -27,3 +27,11 @@ def test_messages_of_a_key_share_a_partition(spark, scratch):
     per_key = files.groupBy("partition_key").agg(F.count_distinct("file").alias("n"))
     assert {r["n"] for r in per_key.collect()} == {1}
     assert 1 < files.select("file").distinct().count() <= 5
+
+
+def test_a_frequent_key_is_written_by_many_tasks_into_one_partition(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/vehicle_fuel_data.parquet").withColumn("marca", F.lit("one make"))
+    publish_keyed(records.repartition(3), topic, partitions=5)
+    files = spark.read.parquet(topic).select("partition", F.col("_metadata.file_path").alias("file")).distinct().collect()
+    assert len(files) == 3 and len({r["partition"] for r in files}) == 1
