@@ -3,7 +3,7 @@
 import math
 import os
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 
 from emberlake.operators import reports as R
 from emberlake.plans import lake_jobs as J
@@ -118,3 +118,17 @@ def test_compaction_keeps_a_gzipped_table_gzipped(spark, scratch):
     assert {(r.records, r.files) for r in J.compact_partitions(spark, name, out).collect()} == {(100, 1)}
     assert all(path.endswith(".gz") for path in HadoopFS(spark).list_files(out))
     assert rows_of(spark.table(name)) == rows_of(rows)
+
+
+def test_conversion_writes_dates_without_sorting_rows(spark, scratch, monkeypatch):
+    name = K.discover_json_lake(spark, _land(spark, scratch), "fuel_consumption_db", "vehicle_fuel_unsorted")
+    most, write = [], DataFrameWriter.parquet
+
+    def parquet(writer, *args, **options):
+        most.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    out = J.convert_lake_to_parquet(spark, name, os.path.join(scratch, "parquet"), table="vehicle_fuel_unsorted_pq")
+    # Spark sorts the rows of a task once it meets more dates than files it may keep open.
+    assert most[0] >= spark.table(out).select("processing_date").distinct().count() > 1
